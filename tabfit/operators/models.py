@@ -17,7 +17,8 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,84 @@ def encoded_width(model: PipelineModel, spec: FeatureSpec) -> int:
     return len(term_names(spec, vocabularies(model)))
 
 
+def mlp_encoding_stages(spec: FeatureSpec, output_col: str = "features") -> list:
+    """Encoding for a network: one-hot blocks (0/1, not rescaled) followed by
+    the numeric inputs divided by their training standard deviations.
+
+    Rescaling one-hot slots by their spread would blow rare categories up to
+    large inputs, so only the numeric inputs are scaled.
+    """
+    cats = spec.categorical
+    stages = [s for s in encoding_stages(spec, "_unused") if not isinstance(s, VectorAssembler)]
+    inputs = [f"{c}__vec" for c in cats]
+    if spec.numeric:
+        stages += [
+            VectorAssembler(inputCols=spec.numeric, outputCol="numeric_raw"),
+            StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withStd=True, withMean=False),
+        ]
+        inputs.append("numeric_scaled")
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=output_col))
+    return stages
+
+
+def _validation_log_loss(model, valid: DataFrame) -> float:
+    p = vector_to_array(F.col("probability"), "float64")
+    picked = F.element_at(p, F.col("label").cast("int") + 1)
+    row = model.transform(valid).agg(F.avg(-F.log(F.greatest(picked, F.lit(1e-15)))).alias("loss")).first()
+    return float("inf") if row["loss"] is None else float(row["loss"])
+
+
+def fit_mlp_early_stopping(
+    encoded: DataFrame,
+    layers: Sequence[int],
+    key: str | None,
+    seed: int = 1234,
+    block_size: int = 128,
+    max_iter: int = 1000,
+    chunk: int = 25,
+    patience: int = 2,
+    validation_share: float = 0.1,
+):
+    """Train an MLP in warm-started rounds of ``chunk`` L-BFGS iterations and
+    keep the weights with the lowest log-loss on a held-back validation part.
+
+    Training stops after ``patience`` rounds without improvement, when the
+    solver converges inside a round, or after ``max_iter`` iterations in all.
+    Long runs overfit; stopping on validation loss keeps the network at least
+    as accurate as its early iterations and saves most of the passes.
+    """
+    from tabfit.operators.sampling import split
+
+    fit_part, valid_part = split(
+        encoded, key, (1.0 - validation_share, validation_share), seed, salt="early-stop:"
+    )
+    fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
+    valid_part = valid_part.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        best, best_loss, weights, done, stale = None, float("inf"), None, 0, 0
+        while done < max_iter:
+            rounds = min(chunk, max_iter - done)
+            est = mlp(layers, seed=seed, block_size=block_size, max_iter=rounds)
+            if weights is not None:
+                est = est.setInitialWeights(weights)
+            model = est.fit(fit_part)
+            ran = model.summary().totalIterations
+            done += max(ran, 1)
+            weights = model.weights
+            loss = _validation_log_loss(model, valid_part)
+            if loss < best_loss - 1e-9:
+                best, best_loss, stale = model, loss, 0
+            else:
+                stale += 1
+            log.info("mlp: %d iterations, validation log-loss %.6f", done, loss)
+            if stale >= patience or ran < rounds:
+                break
+        return best
+    finally:
+        fit_part.unpersist()
+        valid_part.unpersist()
+
+
 def mlp_pipeline_fit(
     train: DataFrame,
     spec: FeatureSpec,
@@ -130,29 +209,30 @@ def mlp_pipeline_fit(
     seed: int = 1234,
     block_size: int = 128,
     max_iter: int = 1000,
+    tail_layers: Sequence[int] | None = None,
 ) -> PipelineModel:
-    """Fit encoder, scaler and an MLP whose end widths come from the data.
+    """Fit the network encoding and an early-stopped MLP whose end widths
+    come from the data.
 
     ``layers`` gives every width explicitly (input first, output last) and
-    must start with the encoded width; otherwise the input width is measured
-    from the fitted encoder and the output width is ``n_classes``.
+    must start with the encoded width; ``tail_layers`` gives every width after
+    the input, which is measured from the fitted encoder.  Otherwise the
+    layout is the measured input width, ``hidden``, then ``n_classes``.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        encoder = Pipeline(stages=encoding_stages(spec, "features_raw")).fit(train)
+        encoder = Pipeline(stages=mlp_encoding_stages(spec)).fit(train)
         width = encoded_width(encoder, spec)
-        if layers is None:
+        if tail_layers is not None:
+            layers = [width, *tail_layers]
+        elif layers is None:
             layers = [width, *hidden, n_classes]
         elif layers[0] != width:
             raise ValueError(f"first layer is {layers[0]} wide but the features are {width} wide")
-        encoded = encoder.transform(train)
-        scaler = StandardScaler(
-            inputCol="features_raw", outputCol="features", withStd=True, withMean=False
-        ).fit(encoded)
-        net = mlp(layers, seed=seed, block_size=block_size, max_iter=max_iter).fit(
-            scaler.transform(encoded)
+        net = fit_mlp_early_stopping(
+            encoder.transform(train), layers, spec.key, seed, block_size, max_iter
         )
-        return PipelineModel(stages=[*encoder.stages, scaler, net])
+        return PipelineModel(stages=[*encoder.stages, net])
     finally:
         train.unpersist()
 

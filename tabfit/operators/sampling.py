@@ -11,7 +11,7 @@ partitions plus per-partition offsets.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,14 +135,13 @@ def capped_sample(
     df: DataFrame,
     group_cols: Sequence[str],
     key: str,
-    caps: Mapping[tuple, int],
+    cap_of: Callable[[tuple], int],
     seed: int,
     salt: str = "cap",
 ) -> DataFrame:
     """Pick ``min(cap, rows)`` rows at random from each group.
 
-    ``caps`` maps each group (a tuple of ``group_cols`` values) to its cap;
-    groups without a cap keep nothing.  Rows are ranked by a hash of their
+    ``cap_of`` gives the cap of each group (a tuple of ``group_cols`` values).  Rows are ranked by a hash of their
     key, so the pick is repeatable; rows sharing a key are copies of one
     record, and the copies of a record are taken together until the cap is
     met.
@@ -167,7 +166,7 @@ def capped_sample(
         )
         .collect()
     }
-    need = {g: min(caps.get(g, 0), rows) for g, (rows, _) in stats.items()}
+    need = {g: min(int(cap_of(g)), rows) for g, (rows, _) in stats.items()}
     thresholds = {}
     for g, (rows, keys) in stats.items():
         cap = need[g]
