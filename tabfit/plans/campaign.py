@@ -254,3 +254,44 @@ def campaign_score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
         "contact_id", p.alias("probability"), (p > 0.5).cast("int").alias("prediction")
     )
     return save_result(spark, scored, "campaign_score_contacts")
+
+
+# Reference SQL (DuckDB, tables as views) for the exact-valued campaign jobs.
+COMPLETE_CONTACTS_SQL = """
+SELECT contact_id, CAST(y AS DOUBLE) AS label,
+       job, marital, education, contact, month, poutcome,
+       age, in_default, balance, housing, loan, day, duration, campaign, pdays, previous
+FROM campaign_contacts
+WHERE y IS NOT NULL AND job IS NOT NULL AND marital IS NOT NULL AND education IS NOT NULL
+  AND contact IS NOT NULL AND month IS NOT NULL AND poutcome IS NOT NULL
+  AND age IS NOT NULL AND in_default IS NOT NULL
+  AND balance IS NOT NULL AND NOT isnan(balance)
+  AND housing IS NOT NULL AND loan IS NOT NULL AND day IS NOT NULL AND duration IS NOT NULL
+  AND campaign IS NOT NULL AND pdays IS NOT NULL AND previous IS NOT NULL
+"""
+
+SUBSCRIBED_CONTACTS_SQL = f"SELECT * FROM ({COMPLETE_CONTACTS_SQL}) WHERE label = 1.0"
+
+CONTACT_CATEGORY_INDICES_SQL = f"""
+WITH complete AS ({COMPLETE_CONTACTS_SQL}),
+pairs AS (
+  SELECT 'job' AS feature, job AS value FROM complete
+  UNION ALL SELECT 'marital', marital FROM complete
+  UNION ALL SELECT 'education', education FROM complete
+  UNION ALL SELECT 'contact', contact FROM complete
+  UNION ALL SELECT 'month', month FROM complete
+  UNION ALL SELECT 'poutcome', poutcome FROM complete
+)
+SELECT feature, value, count(*) AS frequency,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS idx
+FROM pairs
+GROUP BY feature, value
+"""
+
+CONTACT_SPLIT_SQL = f"""
+SELECT contact_id, label,
+       CASE WHEN CAST(('0x' || substr(md5('12345:' || CAST(contact_id AS VARCHAR)), 1, 8)) AS BIGINT)
+                 / CAST(4294967296 AS DOUBLE) < CAST(0.7 AS DOUBLE)
+            THEN 'train' ELSE 'test' END AS part
+FROM ({COMPLETE_CONTACTS_SQL})
+"""
