@@ -8,6 +8,7 @@ released afterwards.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -98,9 +99,28 @@ def mlp(
     )
 
 
+def spread_for_passes(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Iterative solvers make one pass over their cached rows per iteration; a
+    small input file read as one or two partitions would leave most cores
+    idle on every pass.  Inputs that already have enough partitions are left
+    as they are, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def persist_for_passes(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cores and keep it for repeated passes."""
+    return spread_for_passes(df).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_persisted(estimator, train: DataFrame):
     """Fit ``estimator`` with ``train`` persisted for the fit's duration."""
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = persist_for_passes(train)
     try:
         return estimator.fit(train)
     finally:
@@ -173,8 +193,8 @@ def fit_mlp_early_stopping(
     fit_part, valid_part = split(
         encoded, key, (1.0 - validation_share, validation_share), seed, salt="early-stop:"
     )
-    fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
-    valid_part = valid_part.persist(StorageLevel.MEMORY_AND_DISK)
+    fit_part = persist_for_passes(fit_part)
+    valid_part = persist_for_passes(valid_part)
     try:
         best, best_loss, weights, done, stale = None, float("inf"), None, 0, 0
         while done < max_iter:
@@ -219,7 +239,7 @@ def mlp_pipeline_fit(
     the input, which is measured from the fitted encoder.  Otherwise the
     layout is the measured input width, ``hidden``, then ``n_classes``.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = persist_for_passes(train)
     try:
         encoder = Pipeline(stages=mlp_encoding_stages(spec)).fit(train)
         width = encoded_width(encoder, spec)
@@ -304,6 +324,7 @@ def tune_linear(
     train_ratio: float = 0.8,
     key: str | None = None,
     features_col: str = "features",
+    parallelism: int = 4,
 ):
     """Train-validation search over ``grid``; refit the winner on all of ``train``.
 
@@ -318,12 +339,13 @@ def tune_linear(
     from tabfit.operators.sampling import split
 
     fit_part, valid_part = split(train, key, (train_ratio, 1.0 - train_ratio), seed, salt="validation:")
-    fit_part = fit_part.persist(StorageLevel.MEMORY_AND_DISK)
+    fit_part = persist_for_passes(fit_part)
     try:
-        models = [
-            linear(features_col, p.reg_param, p.elastic_net, p.fit_intercept).fit(fit_part)
-            for p in grid
-        ]
+        estimators = [linear(features_col, p.reg_param, p.elastic_net, p.fit_intercept) for p in grid]
+        # Each fit is a short job on the cached rows; running a few at once
+        # keeps the cluster busy between one fit's passes.
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            models = list(pool.map(lambda est: est.fit(fit_part), estimators))
     finally:
         fit_part.unpersist()
     scored = valid_part

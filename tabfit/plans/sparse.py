@@ -17,7 +17,7 @@ from tabfit.operators.sampling import assign_split
 from tabfit.plans._common import SPLIT_SEED
 from tabfit.sources.libsvm import dense_features, entries_long, parse_libsvm_lines, vector_width
 from tabfit.sources.tables import read_table
-from tabfit.workspace import fresh_path, save_result
+from tabfit.workspace import fresh_path, save_result, work_root
 
 TABLE = "sparse_samples"
 TUNING_WEIGHTS = (0.9, 0.1)
@@ -38,10 +38,21 @@ def sparse_samples_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Well-formed samples as ``sample_id, label, features`` (dense, absent
-    entries 0) and the vector width."""
-    parsed = _parsed(spark, data_dir)
-    width = vector_width(parsed)
-    rows = parsed.where("well_formed").select("sample_id", "label", dense_features(width).alias("features"))
+    entries 0) and the vector width.
+
+    The parsed entries are checkpointed first: densifying looks entries up
+    once per slot, and without the cut the optimizer would inline the whole
+    parse into every lookup.
+    """
+    work_root(spark)
+    parsed = (
+        _parsed(spark, data_dir)
+        .where("well_formed")
+        .select("sample_id", "label", "idx", "value")
+        .checkpoint(eager=True)
+    )
+    width = vector_width(parsed.withColumn("well_formed", F.lit(True)))
+    rows = parsed.select("sample_id", "label", dense_features(width).alias("features"))
     return rows, width
 
 
