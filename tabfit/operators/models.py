@@ -30,13 +30,24 @@ from tabfit.operators.features import FeatureSpec, encoding_stages, term_names,
 log = logging.getLogger(__name__)
 
 
+# Solver settings for a fit whose coefficients are reported: run to a tight
+# tolerance so they are those of the exact maximum-likelihood fit.
+EXACT_MAX_ITER = 1000
+EXACT_TOL = 1e-10
+# Spark's defaults, enough for a model that is judged by its predictions.
+PREDICTIVE_MAX_ITER = 100
+PREDICTIVE_TOL = 1e-6
+
+
 def logistic(
-    features_col: str = "features", max_iter: int = 1000, tol: float = 1e-10
+    features_col: str = "features", max_iter: int = EXACT_MAX_ITER, tol: float = EXACT_TOL
 ) -> LogisticRegression:
     """Binary logistic regression with an intercept and no penalty.
 
-    The solver runs to a tight tolerance so the coefficients are those of the
-    exact maximum-likelihood fit, not an early stop.
+    By default the solver runs to a tight tolerance so the coefficients are
+    those of the exact maximum-likelihood fit, not an early stop; models
+    used only for prediction can pass Spark's default settings
+    (``PREDICTIVE_MAX_ITER``, ``PREDICTIVE_TOL``).
     """
     return LogisticRegression(
         featuresCol=features_col,

@@ -30,6 +30,8 @@ from tabfit.operators.features import (
 )
 from tabfit.operators.metrics import binary_counts, confusion_table
 from tabfit.operators.models import (
+    PREDICTIVE_MAX_ITER,
+    PREDICTIVE_TOL,
     classifier_pipeline,
     coefficient_rows,
     coefficient_table,
@@ -170,7 +172,8 @@ def campaign_logistic_model(spark: SparkSession, data_dir: str, refit: bool = Fa
     """The saved logistic response model (encoders and model fitted on the
     training part), fitting it first when it is not stored yet."""
     path = holdout_model_path(spark, data_dir, TABLE, "campaign_logistic")
-    fit = lambda: fit_persisted(classifier_pipeline(SPEC, logistic()), _training_rows(spark, data_dir))
+    estimator = logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)
+    fit = lambda: fit_persisted(classifier_pipeline(SPEC, estimator), _training_rows(spark, data_dir))
     return stored_model(spark, path, fit, refit)
 
 
