@@ -298,3 +298,38 @@ SELECT contact_id, label,
             THEN 'train' ELSE 'test' END AS part
 FROM ({COMPLETE_CONTACTS_SQL})
 """
+
+
+def _balanced_rows(spark: SparkSession, data_dir: str, train_cap: int, test_cap: int) -> DataFrame:
+    """Complete rows of the balanced sample, one row per kept copy, with its part.
+
+    The sample holds at most (classes x caps) rows, so it is broadcast; the
+    full table is only ever filtered against it, never shuffled whole.
+    """
+    picked = campaign_balanced_sample(spark, data_dir, train_cap, test_cap).select("contact_id", "part")
+    keys = picked.select("contact_id").distinct()
+    rows = (
+        campaign_complete_rows(spark, data_dir)
+        .join(F.broadcast(keys), "contact_id", "left_semi")
+        .dropDuplicates(["contact_id"])
+    )
+    return rows.join(F.broadcast(picked), "contact_id")
+
+
+def campaign_balanced_logistic_holdout(
+    spark: SparkSession, data_dir: str, train_cap: int = 1000, test_cap: int = 2000
+) -> DataFrame:
+    """Fit the logistic response model on the class-balanced training sample
+    and report confusion cells and accuracy on the balanced test sample.
+
+    Balancing keeps the rare subscribers from being drowned out; the test
+    sample is balanced the same way, so accuracy is read against a 50/50
+    baseline where both classes have enough rows.
+    """
+    rows = _balanced_rows(spark, data_dir, train_cap, test_cap)
+    model = fit_persisted(
+        classifier_pipeline(SPEC, logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)),
+        rows.where(F.col("part") == "train"),
+    )
+    scored = _scored_test(model, rows.where(F.col("part") == "test"), True)
+    return confusion_table(scored)

@@ -120,3 +120,14 @@ def test_unseen_categories_are_left_out(spark):
     model = fit_persisted(classifier_pipeline(spec, logistic(max_iter=50)), train)
     new = spark.createDataFrame([(6, "z", 1.0), (7, "a", 1.0)], "id long, c string, x double")
     assert [r.id for r in model.transform(new).collect()] == [7]
+
+
+def test_added_comparison_and_balanced_holdout(spark, small_dir):
+    rows = {r.model: r for r in survival.survival_model_comparison(spark, small_dir).collect()}
+    assert rows["logistic"].test_rows == rows["mlp"].test_rows
+    for r in rows.values():
+        assert r.tp + r.fp + r.tn + r.fn == r.test_rows
+    cells = campaign.campaign_balanced_logistic_holdout(spark, small_dir).collect()
+    sample = campaign.campaign_balanced_sample(spark, small_dir).where("part = 'test'").count()
+    assert sum(r.n for r in cells) <= sample
+    _check_confusion(cells, 0.01)

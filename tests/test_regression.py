@@ -159,3 +159,11 @@ def test_grid_scores_and_tuned_predictions(spark, medium_dir):
     rmse = float(np.sqrt(np.mean((pred.label - pred.prediction) ** 2)))
     assert rmse <= 0.25 * pred.label.std(ddof=0)
     assert abs(len(pred) - 0.1 * n) <= 4 * np.sqrt(0.09 * n)
+
+
+def test_tract_grid_marks_one_choice(spark, medium_dir):
+    grid = tracts.tract_penalised_grid(spark, medium_dir).collect()
+    assert len(grid) == 12 and sum(g.chosen for g in grid) == 1
+    chosen = next(g for g in grid if g.chosen)
+    assert chosen.validation_rmse == min(g.validation_rmse for g in grid)
+    assert chosen.test_rmse is not None and chosen.test_rmse > 0
