@@ -8,8 +8,10 @@ released afterwards.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+import time
+import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -268,18 +270,45 @@ def mlp_pipeline_fit(
         train.unpersist()
 
 
+def _saved_versions(spark: SparkSession, base: str) -> list[str]:
+    """Folders of the models saved under ``base``, oldest first.
+
+    Each save writes a new version folder named by its time; the versions are
+    found by reading their small metadata files with Spark, so any file
+    system the session can read works.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        files = (
+            spark.read.text(f"{base}/*/metadata")
+            .select(F.input_file_name().alias("f"))
+            .distinct()
+            .collect()
+        )
+    except AnalysisException:
+        return []
+    return sorted({r["f"].rsplit("/metadata/", 1)[0] for r in files})
+
+
 def stored_model(
-    spark: SparkSession, path: str, fit: Callable[[], PipelineModel], refit: bool = False
+    spark: SparkSession, base: str, fit: Callable[[], PipelineModel], refit: bool = False
 ) -> PipelineModel:
-    """Load the pipeline saved at ``path``, or fit and save it there first."""
+    """The newest pipeline saved under ``base``, or a new fit saved there.
+
+    With ``refit`` (or when nothing loads) the model is fitted and saved as a
+    new version; earlier versions are kept, never overwritten.
+    """
     if not refit:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            # A missing or partially written model is fitted again.
-            log.info("no stored model at %s; fitting", path)
+        for version in reversed(_saved_versions(spark, base)):
+            try:
+                return PipelineModel.load(version)
+            except Exception:
+                # A version left half-written by an interrupted save is skipped.
+                log.info("skipping unreadable model version %s", version)
     model = fit()
-    model.write().overwrite().save(path)
+    path = f"{base}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
     return PipelineModel.load(path)
 
 

@@ -51,7 +51,7 @@ from tabfit.plans._common import (
     with_part,
 )
 from tabfit.sources.tables import read_table
-from tabfit.workspace import save_result
+from tabfit.workspace import save_result, work_root
 
 TABLE = "campaign_contacts"
 # Categorical inputs, in vector order.
@@ -306,7 +306,13 @@ def _balanced_rows(spark: SparkSession, data_dir: str, train_cap: int, test_cap:
     The sample holds at most (classes x caps) rows, so it is broadcast; the
     full table is only ever filtered against it, never shuffled whole.
     """
-    picked = campaign_balanced_sample(spark, data_dir, train_cap, test_cap).select("contact_id", "part")
+    # Checkpointed (it is small) so the sample is drawn once for both uses below.
+    work_root(spark)
+    picked = (
+        campaign_balanced_sample(spark, data_dir, train_cap, test_cap)
+        .select("contact_id", "part")
+        .checkpoint(eager=True)
+    )
     keys = picked.select("contact_id").distinct()
     rows = (
         campaign_complete_rows(spark, data_dir)

@@ -99,8 +99,8 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
 
     models = saved_models(spark, data_dir)
     paths = StreamPaths.under(stream_root or fresh_path(spark, "streams", "score_requests"))
-    query = start_scoring(request_stream(spark, table_path(data_dir, TABLE)), models, paths)
-    query.awaitTermination()
+    streams = start_scoring(request_stream(spark, table_path(data_dir, TABLE)), models, paths)
+    streams.await_termination()
     return read_scored(spark, paths)
 
 

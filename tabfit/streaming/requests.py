@@ -1,14 +1,15 @@
 """Score request lines continuously as they arrive.
 
-A file stream reads new request files as they land.  Every micro-batch is
+A file stream reads new request files as they land.  Every record is
 validated and scored exactly as the batch job does it, with models loaded
 once when the stream starts.  No state is kept between records: late or
-repeated requests are scored again, never merged or dropped.
+repeated requests are scored again, never merged or dropped, and no
+watermark is set, so nothing is ever too late.
 
-Accepted scores and rejects go to their own folders.  Each micro-batch
-writes into a folder named after its batch id, replacing whatever a failed
-earlier attempt at that batch left, so restarting from the checkpoint
-neither loses nor repeats an output row.
+Accepted scores and rejects go to their own Parquet sinks.  Spark's file
+sink commits each micro-batch in its own log, so restarting from the
+checkpoint neither loses nor repeats an output row, and readers of a sink
+folder only see committed batches.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabfit.operators.scoring import TargetModel, model_vocabularies, validate_requests, write_scored
+from tabfit.operators.scoring import TargetModel, model_vocabularies, score_validated, validate_requests
 from tabfit.sources.tables import SCHEMAS
 
+RESULT_SCHEMA = (
+    "request_id long, received_at timestamp, target string, accepted boolean, "
+    "reason string, prediction double, probability double"
+)
+
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a request stream writes: scores, rejects and its checkpoint."""
+    """Where a request stream writes: scores, rejects and their checkpoints."""
 
     scores: str
     rejects: str
@@ -38,11 +44,26 @@ class StreamPaths:
         return cls(f"{root}/scores", f"{root}/rejects", f"{root}/checkpoint")
 
 
+@dataclass(frozen=True)
+class ScoringStreams:
+    """The two running queries of a request stream (scores and rejects)."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def await_termination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of request rows from the Parquet files at ``path``.
 
-    ``path`` is a folder that receives request files; a single local file is
-    read through its folder with a file-name filter.
+    ``path`` is a folder (or glob) that receives request files; a single
+    local file is read through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(SCHEMAS["score_requests"])
     if files_per_batch:
@@ -58,46 +79,36 @@ def start_scoring(
     models: Mapping[str, TargetModel],
     paths: StreamPaths,
     available_now: bool = True,
-    query_name: str | None = None,
-) -> StreamingQuery:
+) -> ScoringStreams:
     """Start scoring ``stream`` with fixed ``models`` into ``paths``.
 
-    With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running on the default trigger.
+    With ``available_now`` the queries process what has arrived and stop;
+    otherwise they keep running on the default trigger.
     """
-    vocab = model_vocabularies(models)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_scored(
-            validate_requests(batch, vocab),
-            models,
-            f"{paths.scores}/batch={batch_id}",
-            f"{paths.rejects}/batch={batch_id}",
-            mode="overwrite",
+    validated = validate_requests(stream, model_vocabularies(models))
+    scores, rejects = score_validated(validated, models)
+    started = []
+    for frame, out, name in ((scores, paths.scores, "scores"), (rejects, paths.rejects, "rejects")):
+        writer = (
+            frame.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", f"{paths.checkpoint}/{name}")
         )
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        started.append(writer.start(out))
+    return ScoringStreams(tuple(started))
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Everything the stream has written so far: scores and rejects together."""
+    """Everything the stream has committed so far: scores and rejects together."""
     cols = ["request_id", "received_at", "target", "accepted", "reason", "prediction", "probability"]
-    out = None
+    out = spark.createDataFrame([], RESULT_SCHEMA)
     for folder in (paths.scores, paths.rejects):
         try:
             part = spark.read.parquet(folder).select(*cols)
         except Exception:
-            # Nothing written to this sink yet.
+            # Nothing committed to this sink yet.
             continue
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        out = spark.createDataFrame(
-            [],
-            "request_id long, received_at timestamp, target string, accepted boolean, "
-            "reason string, prediction double, probability double",
-        )
+        out = out.unionByName(part)
     return out

@@ -30,14 +30,14 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
 
     parts[0].write.parquet(str(incoming / "a"))
     first = start_scoring(request_stream(spark, str(incoming / "*")), models, paths)
-    first.awaitTermination()
+    first.await_termination()
     after_first = read_scored(spark, paths).count()
     assert after_first == parts[0].count()
 
     parts[1].write.parquet(str(incoming / "b"))
     parts[2].write.parquet(str(incoming / "c"))
     second = start_scoring(request_stream(spark, str(incoming / "*")), models, paths)
-    second.awaitTermination()
+    second.await_termination()
 
     out = read_scored(spark, paths)
     assert out.count() == source.count()
