@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 # tolerance so they are those of the exact maximum-likelihood fit.
 EXACT_MAX_ITER = 1000
 EXACT_TOL = 1e-10
-# Spark's defaults, enough for a model that is judged by its predictions.
+# Spark's defaults, enough for a model that is used for its predictions.
 PREDICTIVE_MAX_ITER = 100
 PREDICTIVE_TOL = 1e-6
 

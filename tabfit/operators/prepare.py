@@ -10,24 +10,34 @@ from pyspark.sql import functions as F
 from tabfit.functions import complete_condition
 
 
+def label_column(label: str, positive: str | None = None):
+    """The target as a double: the column itself, or 1.0 where it equals the
+    ``positive`` class value (for text labels such as yes/no) and 0.0 otherwise."""
+    if positive is None:
+        return F.col(label).cast("double").alias("label")
+    return (F.col(label).cast("string") == F.lit(positive)).cast("double").alias("label")
+
+
 def complete_rows(
     df: DataFrame,
     label: str,
     features: Sequence[str],
     key: str | None = None,
     check: Sequence[str] | None = None,
+    positive: str | None = None,
 ) -> DataFrame:
     """Project ``key``, the label (as double, named ``label``) and the features,
     keeping only rows where the label and every feature is non-null and not NaN.
 
     ``check`` widens the completeness test to more columns; columns outside
     the model (free text, identifiers) are not checked by default, so a gap in
-    them never removes a row.
+    them never removes a row.  ``positive`` names the class value that counts
+    as 1 when the label is text.
     """
     if label in features:
         raise ValueError(f"the label {label!r} is also listed as a feature")
     checked = [label, *features, *(check or [])]
-    cols = ([F.col(key)] if key else []) + [F.col(label).cast("double").alias("label")]
+    cols = ([F.col(key)] if key else []) + [label_column(label, positive)]
     cols += [F.col(c) for c in features]
     return df.where(complete_condition(df, checked)).select(*cols)
 

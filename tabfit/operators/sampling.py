@@ -141,10 +141,10 @@ def capped_sample(
 ) -> DataFrame:
     """Pick ``min(cap, rows)`` rows at random from each group.
 
-    ``cap_of`` gives the cap of each group (a tuple of ``group_cols`` values).  Rows are ranked by a hash of their
-    key, so the pick is repeatable; rows sharing a key are copies of one
-    record, and the copies of a record are taken together until the cap is
-    met.
+    ``cap_of`` gives the cap of each group (a tuple of ``group_cols``
+    values).  Rows are ranked by a hash of their key, so the pick is
+    repeatable; rows sharing a key are copies of one record, and the copies
+    of a record are taken together until the cap is met.
 
     Returns ``group_cols``, ``key`` and ``copy_no`` (1.. for the copies kept),
     one row per kept row.

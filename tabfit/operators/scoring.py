@@ -33,9 +33,6 @@ BAD_NUMBER = "bad_number"
 UNSEEN_CATEGORY = "unseen_category"
 UNKNOWN_TARGET = "unknown_target"
 
-RESULT_COLUMNS = ("request_id", "received_at", "target", "accepted", "reason", "prediction", "probability")
-
-
 def vocabulary_from(indices: DataFrame) -> dict[str, list[str]]:
     """``{feature: [values]}`` from a ``feature, value`` table (bounded by the
     number of distinct category values)."""

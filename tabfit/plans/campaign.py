@@ -259,7 +259,7 @@ def campaign_score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_result(spark, scored, "campaign_score_contacts")
 
 
-# Reference SQL (DuckDB, tables as views) for the exact-valued campaign jobs.
+# SQL stating the expected result (DuckDB, tables as views) for the exact-valued campaign jobs.
 COMPLETE_CONTACTS_SQL = """
 SELECT contact_id, CAST(y AS DOUBLE) AS label,
        job, marital, education, contact, month, poutcome,

@@ -120,7 +120,7 @@ _VALID_NUMBER = r"""(f.kind = 'int' AND regexp_matches(x.text, '^[+-]?[0-9]+$'))
         OR (f.kind = 'double'
             AND regexp_matches(x.text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'))"""
 
-# Reference SQL (DuckDB, tables as views): every request's fields by position.
+# SQL stating the expected result (DuckDB, tables as views): every request's fields by position.
 PARSED_REQUEST_FIELDS_SQL = f"""
 WITH fields AS ({_field_rows_sql()}),
 req AS (SELECT request_id, received_at, target, string_split(line, ';') AS parts FROM score_requests),
@@ -135,7 +135,7 @@ SELECT request_id, received_at, target, CAST(position AS INTEGER) AS position, f
 FROM x
 """
 
-# Reference SQL (DuckDB, tables as views): accepted or rejected, with the first
+# SQL stating the expected result (DuckDB, tables as views): accepted or rejected, with the first
 # reason, against categories seen among complete contacts and passengers.
 REQUEST_REJECTIONS_SQL = f"""
 WITH fields AS ({_field_rows_sql()}),

@@ -103,3 +103,17 @@ def test_positive_and_negative_rows_make_the_whole(spark, odd_dir):
     zeros = campaign.campaign_positive_contacts(spark, odd_dir, label=0)
     assert ones.count() + zeros.count() == whole.count()
     assert ones.unionByName(zeros).exceptAll(whole).count() == 0
+
+
+def test_text_labels_and_unused_gaps(spark):
+    from tabfit.operators.prepare import complete_rows
+
+    # Made-up rows: a yes/no label, a NaN feature, a gap in an unused column.
+    df = spark.createDataFrame(
+        [(1, "yes", 1.0, None), (2, "no", 2.0, "x"), (3, "yes", float("nan"), "y"), (4, None, 1.0, "z")],
+        "id long, answer string, x double, note string",
+    )
+    got = complete_rows(df, "answer", ["x"], key="id", positive="yes").orderBy("id").collect()
+    assert [(r.id, r.label, r.x) for r in got] == [(1, 1.0, 1.0), (2, 0.0, 2.0)]
+    wider = complete_rows(df, "answer", ["x"], key="id", check=["note"], positive="yes").collect()
+    assert [r.id for r in wider] == [2]
