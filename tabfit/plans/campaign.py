@@ -98,11 +98,10 @@ def campaign_category_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete contact's model input: six one-hot blocks (k - 1 slots,
     most frequent value first), then the ten numeric features."""
-    rows = campaign_complete_rows(spark, data_dir).persist()
-    try:
-        encoder = fit_encoder(rows, SPEC)
-    finally:
-        rows.unpersist()
+    # Fitting the indexer is a single pass, so the rows are read twice rather
+    # than cached: caching the whole table would cost more than a second scan.
+    rows = campaign_complete_rows(spark, data_dir)
+    encoder = fit_encoder(rows, SPEC)
     return encoder.transform(rows).select(
         "contact_id", "label", vector_column_to_array("features").alias("features")
     )
