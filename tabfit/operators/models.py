@@ -190,7 +190,7 @@ def fit_mlp_early_stopping(
     block_size: int = 128,
     max_iter: int = 1000,
     chunk: int = 25,
-    patience: int = 2,
+    patience: int = 1,
     validation_share: float = 0.1,
 ):
     """Train an MLP in warm-started rounds of ``chunk`` L-BFGS iterations and
