@@ -112,3 +112,45 @@ def residuals(
         F.col(prediction_col).alias("prediction"),
         (F.col(label_col) - F.col(prediction_col)).alias("residual"),
     )
+
+
+def threshold_table(
+    scored: DataFrame,
+    thresholds,
+    label_col: str = "label",
+    probability_col: str = "p1",
+) -> DataFrame:
+    """Quality of a 0/1 classifier at several probability cut-offs, in one pass.
+
+    One row per threshold t (predict 1 when the probability exceeds t):
+    ``threshold, test_rows, tp, fp, tn, fn, precision, recall, accuracy``;
+    precision is null when nothing is predicted positive, recall when no row
+    is positive.
+    """
+    a = F.col(label_col)
+    p = F.col(probability_col)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, t in enumerate(thresholds):
+        hit = p > F.lit(float(t))
+        aggs += [
+            F.count(F.when(hit & (a == 1), 1)).alias(f"tp{i}"),
+            F.count(F.when(hit & (a == 0), 1)).alias(f"fp{i}"),
+            F.count(F.when(~hit & (a == 0), 1)).alias(f"tn{i}"),
+            F.count(F.when(~hit & (a == 1), 1)).alias(f"fn{i}"),
+        ]
+    counts = scored.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(float(t)).alias("threshold"),
+            F.col("n").cast("long").alias("test_rows"),
+            *[F.col(f"{k}{i}").cast("long").alias(k) for k in ("tp", "fp", "tn", "fn")],
+        )
+        for i, t in enumerate(thresholds)
+    ]
+    out = counts.select(F.inline(F.array(*rows)))
+    return out.select(
+        "*",
+        F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"),
+        F.when(F.col("test_rows") > 0, (F.col("tp") + F.col("tn")) / F.col("test_rows")).alias("accuracy"),
+    )

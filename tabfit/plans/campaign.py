@@ -338,3 +338,21 @@ def campaign_balanced_logistic_holdout(
     )
     scored = _scored_test(model, rows.where(F.col("part") == "test"), True)
     return confusion_table(scored)
+
+
+# Probability cut-offs of the threshold report.
+REPORT_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def campaign_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and accuracy of the saved logistic response model on
+    the held-out part at cut-offs 0.1 to 0.9.
+
+    Subscribers are rare, so the default 0.5 cut-off finds few of them; the
+    report shows what a lower cut-off buys in recall and costs in precision.
+    """
+    from tabfit.operators.metrics import threshold_table
+
+    model = campaign_logistic_model(spark, data_dir)
+    scored = model.transform(_test_rows(spark, data_dir)).withColumn("p1", probability_of_one())
+    return threshold_table(scored, REPORT_THRESHOLDS)

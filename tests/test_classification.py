@@ -131,3 +131,23 @@ def test_added_comparison_and_balanced_holdout(spark, small_dir):
     sample = campaign.campaign_balanced_sample(spark, small_dir).where("part = 'test'").count()
     assert sum(r.n for r in cells) <= sample
     _check_confusion(cells, 0.01)
+
+
+def test_threshold_report_matches_brute_force(spark, small_dir):
+    report = campaign.campaign_threshold_report(spark, small_dir).orderBy("threshold").collect()
+    model = campaign.campaign_logistic_model(spark, small_dir)
+    from tabfit.plans._common import probability_of_one
+
+    pdf = model.transform(campaign._test_rows(spark, small_dir)).select(
+        "label", probability_of_one().alias("p")
+    ).toPandas()
+    assert [r.threshold for r in report] == list(campaign.REPORT_THRESHOLDS)
+    for r in report:
+        hit = pdf.p > r.threshold
+        assert r.tp == int((hit & (pdf.label == 1)).sum())
+        assert r.fp == int((hit & (pdf.label == 0)).sum())
+        assert r.tn == int((~hit & (pdf.label == 0)).sum())
+        assert r.fn == int((~hit & (pdf.label == 1)).sum())
+        assert r.tp + r.fp + r.tn + r.fn == r.test_rows == len(pdf)
+    recalls = [r.recall for r in report]
+    assert recalls == sorted(recalls, reverse=True)
