@@ -38,11 +38,19 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).csv(path).columns
 
 
-def check_header_width(spark: SparkSession, path: str, names: list[str] | None = None) -> list[str]:
-    """Raise ``CsvShapeError`` when any record's width differs from the header's.
-
-    Every record is parsed against a schema of the header's width; records
-    with more or fewer fields are flagged by the parser.  Returns the names.
+def check_header_width(
+    spark: SparkSession,
+    path: str,
+    names: list[str] | None = None,
+    sample_records: int | None = None,
+) -> list[str]:
+    """Raise ``CsvShapeError`` when a record's width differs from the header's.
+
+    Records are parsed against a schema of the header's width; records with
+    more or fewer fields are flagged by the parser.  With ``sample_records``
+    only that many leading records are checked, which is cheap and catches a
+    systematic mismatch (such as an unnamed leading index field) at once.
+    Returns the names.
     """
     names = names or header_names(spark, path)
     schema = T.StructType(
@@ -55,6 +63,8 @@ def check_header_width(spark: SparkSession, path: str, names: list[str] | None =
         .schema(schema)
         .csv(path)
     )
+    if sample_records is not None:
+        records = records.limit(sample_records)
     bad = records.where(F.col(_CORRUPT).isNotNull()).select(names[0], _CORRUPT).limit(1).collect()
     if bad:
         raise CsvShapeError(
@@ -70,8 +80,15 @@ def read_csv(
     infer_types: bool = True,
     schema: T.StructType | None = None,
     index_col: str | None = None,
+    full_check: bool = False,
+    sample_records: int = 10_000,
 ) -> DataFrame:
-    """Read a headed CSV folder after checking its shape.
+    """Read a headed CSV folder, refusing records whose width is not the header's.
+
+    The leading ``sample_records`` records are checked at once (all of them
+    with ``full_check``, at the cost of an extra parse of the whole folder).
+    Every record is checked again as the result is read: the read fails fast
+    on the first record of the wrong width, so columns can never shift.
 
     With ``schema`` the types are taken as given (no inference pass).  With
     ``infer_types`` Spark infers them from the values; otherwise every column
@@ -82,7 +99,7 @@ def read_csv(
     names = header_names(spark, path)
     if index_col is not None:
         names = [index_col, *names]
-    check_header_width(spark, path, names)
+    check_header_width(spark, path, names, None if full_check else sample_records)
     reader = spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST")
     if index_col is not None:
         text = reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(path)

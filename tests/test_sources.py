@@ -177,3 +177,15 @@ def test_rejection_reasons(spark):
     got = {r.request_id: r.reason for r in validate_requests(df, vocab).collect()}
     assert got == {1: None, 2: "too_few_fields", 3: "bad_number", 4: "unseen_category",
                    5: "bad_number", 6: "unknown_target"}
+
+
+def test_a_late_bad_record_still_fails_the_read(spark, tmp_path):
+    path = tmp_path / "late"
+    path.mkdir()
+    # Made-up export whose last record has an extra field.
+    (path / "part-0.csv").write_text("a,b\n" + "".join(f"{i},{i}\n" for i in range(50)) + "9,9,9\n")
+    df = read_csv(spark, str(path), infer_types=False, sample_records=5)
+    with pytest.raises(Exception):
+        df.collect()
+    with pytest.raises(CsvShapeError):
+        read_csv(spark, str(path), full_check=True)
