@@ -21,6 +21,9 @@ from tabfit.workspace import fresh_path, save_result, work_root
 
 TABLE = "sparse_samples"
 TUNING_WEIGHTS = (0.9, 0.1)
+# Widest vector the least-squares solver takes as normal equations; the
+# samples are densified, so wider inputs are refused rather than blown up.
+MAX_WIDTH = 4096
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,8 @@ def sparse_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
         .checkpoint(eager=True)
     )
     width = vector_width(parsed.withColumn("well_formed", F.lit(True)))
+    if width > MAX_WIDTH:
+        raise ValueError(f"vectors are {width} wide; at most {MAX_WIDTH} are supported")
     rows = parsed.select("sample_id", "label", dense_features(width).alias("features"))
     return rows, width
 
