@@ -117,3 +117,14 @@ def test_text_labels_and_unused_gaps(spark):
     assert [(r.id, r.label, r.x) for r in got] == [(1, 1.0, 1.0), (2, 0.0, 2.0)]
     wider = complete_rows(df, "answer", ["x"], key="id", check=["note"], positive="yes").collect()
     assert [r.id for r in wider] == [2]
+
+
+def test_split_hash_matches_md5_by_hand(spark):
+    import hashlib
+
+    keys = [0, 1, 7, 123456789, 1000000000000003, -5]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r.k: r.part for r in assign_split(df, "k", seed=12345).collect()}
+    for k in keys:
+        u = int(hashlib.md5(f"12345:{k}".encode()).hexdigest()[:8], 16) / 2**32
+        assert got[k] == ("train" if u < 0.7 else "test")

@@ -189,3 +189,31 @@ def test_a_late_bad_record_still_fails_the_read(spark, tmp_path):
         df.collect()
     with pytest.raises(CsvShapeError):
         read_csv(spark, str(path), full_check=True)
+
+
+_TOKENS = ["1", "-2.5", "+.5", "1e3", "x", "", "1:2", "2:0", "3:-1.5", "0:1", "2=1", "4:", ":3", "5:1,5", "10:7", "7:.25"]
+
+
+def test_libsvm_parse_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines from valid and broken tokens, with leading and doubled spaces.
+    line = st.tuples(
+        st.lists(st.sampled_from(_TOKENS), max_size=6), st.sampled_from([" ", "  "]), st.booleans()
+    ).map(lambda t: (" " if t[2] else "") + t[1].join(t[0]))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame(list(enumerate(lines)), "sample_id long, line string")
+        parsed = {r.sample_id: r for r in parse_libsvm_lines(df).collect()}
+        for i, text in enumerate(lines):
+            want = _brute_force(text)
+            got = parsed[i]
+            assert got.well_formed == (want is not None), text
+            if want is not None:
+                assert got.label == want[0]
+                assert list(zip(got.idx, got.value)) == want[1]
+
+    check()
