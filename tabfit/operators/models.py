@@ -309,7 +309,7 @@ def stored_model(
     model = fit()
     path = f"{base}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     model.write().save(path)
-    return PipelineModel.load(path)
+    return model
 
 
 def coefficient_rows(spec: FeatureSpec, model: PipelineModel) -> list[tuple[str, float]]:
