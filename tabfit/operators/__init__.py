@@ -1,0 +1 @@
+"""Table-to-table building blocks: clean, profile, sample, encode, fit, evaluate, score."""
