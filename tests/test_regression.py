@@ -167,3 +167,16 @@ def test_tract_grid_marks_one_choice(spark, medium_dir):
     chosen = next(g for g in grid if g.chosen)
     assert chosen.validation_rmse == min(g.validation_rmse for g in grid)
     assert chosen.test_rmse is not None and chosen.test_rmse > 0
+
+
+def test_constant_features_get_zero(spark):
+    from tabfit.operators.features import columns_to_vector
+    from tabfit.operators.models import linear
+
+    # Made-up rows: y = 1 + 2a exactly, b is always zero and c always 5.
+    rows = [(float(a), 0.0, 5.0, 1.0 + 2.0 * a) for a in range(20)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label double")
+    data = df.withColumn("features", columns_to_vector(["a", "b", "c"]))
+    model = linear().fit(data)
+    assert model.intercept == pytest.approx(1.0, abs=1e-9)
+    assert list(model.coefficients.toArray()) == pytest.approx([2.0, 0.0, 0.0], abs=1e-9)
