@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from tabfit.functions import uniform_hash
 from tabfit.workspace import work_root
 
+# Most groups a capped sample takes; group sizes and thresholds are held on
+# the driver, and the sample (groups x caps) may be broadcast.
+MAX_GROUPS = 10_000
+
 
 def split_column(
     key: Column | None,
@@ -164,8 +168,11 @@ def capped_sample(
             F.count(F.lit(1)).alias("_rows"),
             F.approx_count_distinct(key).alias("_keys"),
         )
+        .limit(MAX_GROUPS + 1)
         .collect()
     }
+    if len(stats) > MAX_GROUPS:
+        raise ValueError(f"{len(stats)} groups to cap; at most {MAX_GROUPS} are supported")
     need = {g: min(int(cap_of(g)), rows) for g, (rows, _) in stats.items()}
     thresholds = {}
     for g, (rows, keys) in stats.items():

@@ -33,11 +33,19 @@ BAD_NUMBER = "bad_number"
 UNSEEN_CATEGORY = "unseen_category"
 UNKNOWN_TARGET = "unknown_target"
 
+# Most category values held for validation; they live on the driver and in
+# every task's membership test, as a fitted indexer's labels do.
+MAX_VOCABULARY = 1_000_000
+
+
 def vocabulary_from(indices: DataFrame) -> dict[str, list[str]]:
-    """``{feature: [values]}`` from a ``feature, value`` table (bounded by the
-    number of distinct category values)."""
+    """``{feature: [values]}`` from a ``feature, value`` table; refuses more
+    than ``MAX_VOCABULARY`` values rather than flooding the driver."""
+    rows = indices.select("feature", "value").limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"more than {MAX_VOCABULARY} category values to validate against")
     out: dict[str, list[str]] = {}
-    for r in indices.select("feature", "value").collect():
+    for r in rows:
         out.setdefault(r["feature"], []).append(r["value"])
     return out
 
