@@ -171,8 +171,10 @@ def campaign_logistic_model(spark: SparkSession, data_dir: str, refit: bool = Fa
     """The saved logistic response model (encoders and model fitted on the
     training part), fitting it first when it is not stored yet."""
     path = holdout_model_path(spark, data_dir, TABLE, "campaign_logistic")
-    estimator = logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)
-    fit = lambda: fit_persisted(classifier_pipeline(SPEC, estimator), _training_rows(spark, data_dir))
+    def fit():
+        estimator = logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)
+        return fit_persisted(classifier_pipeline(SPEC, estimator), _training_rows(spark, data_dir))
+
     return stored_model(spark, path, fit, refit)
 
 
