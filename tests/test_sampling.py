@@ -128,3 +128,10 @@ def test_split_hash_matches_md5_by_hand(spark):
     for k in keys:
         u = int(hashlib.md5(f"12345:{k}".encode()).hexdigest()[:8], 16) / 2**32
         assert got[k] == ("train" if u < 0.7 else "test")
+
+
+def test_number_rows_when_every_row_ties(spark, skewed):
+    # Every row has the same order value: the worst case for a range partitioner.
+    numbered = number_rows(skewed.withColumn("o", F.lit(0)), ["o"]).toPandas()
+    assert sorted(numbered.position) == list(range(1, len(numbered) + 1))
+    assert Counter(numbered.k) == Counter(r.k for r in skewed.collect())
