@@ -124,6 +124,29 @@ def number_rows(
     )
 
 
+def concat(*frames: DataFrame) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicate rows."""
+    if not frames:
+        raise ValueError("give at least one table")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def shuffle(
+    df: DataFrame, key: str, seed: int, position_col: str = "position", salt: str = "shuffle:"
+) -> DataFrame:
+    """Put rows in a seeded random order and number them 1..n.
+
+    The order is a hash of the row key (ties, i.e. copies of one record,
+    broken arbitrarily), so the same seed and input give the same order
+    however the input is partitioned.
+    """
+    order = uniform_hash(F.col(key), seed, salt)
+    return number_rows(df.withColumn("_order", order), ["_order", key], position_col).drop("_order")
+
+
 def _group_filter(group_cols: Sequence[str], values: Mapping[tuple, float]) -> Column:
     """A column holding ``values[group]`` for each row's group (0 when absent)."""
     expr = None

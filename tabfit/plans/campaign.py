@@ -42,7 +42,7 @@ from tabfit.operators.models import (
 )
 from tabfit.operators.prepare import with_label
 from tabfit.operators.profile import column_profile
-from tabfit.operators.sampling import capped_sample, number_rows
+from tabfit.operators.sampling import capped_sample, concat, shuffle
 from tabfit.plans._common import (
     SPLIT_SEED,
     complete_table,
@@ -143,10 +143,7 @@ def campaign_balanced_sample(
 def campaign_shuffled_rows(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """All complete contacts in a seeded random order, numbered 1..n."""
     rows = campaign_complete_rows(spark, data_dir).select("contact_id", "label")
-    order = uniform_hash(F.col("contact_id"), seed, "shuffle:")
-    return number_rows(rows.withColumn("_order", order), ["_order", "contact_id"]).select(
-        "contact_id", "label", "position"
-    )
+    return shuffle(rows, "contact_id", seed).select("contact_id", "label", "position")
 
 
 def campaign_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,16 +231,15 @@ def campaign_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic and neural models on one shared split, side by side:
     ``model, test_rows, tp, fp, tn, fn, accuracy``."""
     test = _test_rows(spark, data_dir)
-    out = None
-    for name, model, rule in (
-        ("logistic", campaign_logistic_model(spark, data_dir), True),
-        ("mlp", campaign_mlp_model(spark, data_dir), False),
-    ):
-        counts = binary_counts(_scored_test(model, test, rule)).select(
-            F.lit(name).alias("model"), "*"
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    return concat(
+        *[
+            binary_counts(_scored_test(model, test, rule)).select(F.lit(name).alias("model"), "*")
+            for name, model, rule in (
+                ("logistic", campaign_logistic_model(spark, data_dir), True),
+                ("mlp", campaign_mlp_model(spark, data_dir), False),
+            )
+        ]
+    )
 
 
 def campaign_score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,11 @@ def test_number_rows_when_every_row_ties(spark, skewed):
     numbered = number_rows(skewed.withColumn("o", F.lit(0)), ["o"]).toPandas()
     assert sorted(numbered.position) == list(range(1, len(numbered) + 1))
     assert Counter(numbered.k) == Counter(r.k for r in skewed.collect())
+
+
+def test_concat_keeps_duplicates(spark):
+    from tabfit.operators.sampling import concat
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
+    b = spark.createDataFrame([("x", 1)], "v string, k long")
+    assert sorted(tuple(r) for r in concat(a, b).collect()) == [(1, "x")] * 3
