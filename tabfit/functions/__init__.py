@@ -3,6 +3,7 @@
 from tabfit.functions.columns import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
+    column,
     complete_condition,
     is_decimal_text,
     is_integer_text,
@@ -13,6 +14,7 @@ from tabfit.functions.columns import (
 __all__ = [
     "DECIMAL_PATTERN",
     "INTEGER_PATTERN",
+    "column",
     "complete_condition",
     "is_decimal_text",
     "is_integer_text",

@@ -37,6 +37,11 @@ def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _is_fractional(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.DoubleType, T.FloatType))
 
@@ -48,7 +53,7 @@ def complete_condition(df: DataFrame, columns: Iterable[str]) -> Column:
     for name in columns:
         if name not in types:
             raise ValueError(f"column {name!r} is not in the table ({sorted(types)})")
-        c = F.col(name)
+        c = column(name)
         term = c.isNotNull()
         if _is_fractional(types[name]):
             term = term & ~F.isnan(c)

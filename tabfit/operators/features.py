@@ -7,6 +7,8 @@ parsing, so no job hard-codes a column list twice.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     PCA,
     OneHotEncoder,
+    SQLTransformer,
     StandardScaler,
     StringIndexer,
     StringIndexerModel,
@@ -60,12 +63,37 @@ class FeatureSpec:
         return [n for n, k in self.inputs if k == NUMERIC]
 
 
+_PLAIN_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def safe_name(name: str) -> str:
+    """``name`` itself when it is a plain identifier, else a stable alias.
+
+    Pipeline stages resolve column names as expressions, so a dot would be
+    read as a field access; such inputs are renamed before encoding.
+    """
+    if _PLAIN_NAME.match(name):
+        return name
+    digest = hashlib.sha1(name.encode("utf-8")).hexdigest()[:8]
+    return "_in_" + re.sub(r"\W", "_", name) + "_" + digest
+
+
 def _index_col(name: str) -> str:
-    return f"{name}__idx"
+    return f"{safe_name(name)}__idx"
 
 
 def _onehot_col(name: str) -> str:
-    return f"{name}__vec"
+    return f"{safe_name(name)}__vec"
+
+
+def rename_stage(spec: FeatureSpec):
+    """A stage adding plain-named copies of inputs whose names are not plain
+    identifiers, or ``None`` when every input name is plain."""
+    odd = [n for n in spec.features if safe_name(n) != n]
+    if not odd:
+        return None
+    copies = ", ".join("`" + n.replace("`", "``") + "` AS " + safe_name(n) for n in odd)
+    return SQLTransformer(statement=f"SELECT *, {copies} FROM __THIS__")
 
 
 def encoding_stages(
@@ -80,11 +108,14 @@ def encoding_stages(
     dropped at transform time instead of failing the job.
     """
     stages: list = []
+    renamed = rename_stage(spec)
+    if renamed is not None:
+        stages.append(renamed)
     cats = spec.categorical
     if cats:
         stages.append(
             StringIndexer(
-                inputCols=cats,
+                inputCols=[safe_name(c) for c in cats],
                 outputCols=[_index_col(c) for c in cats],
                 stringOrderType="frequencyDesc",
                 handleInvalid=handle_invalid,
@@ -97,7 +128,7 @@ def encoding_stages(
                 dropLast=True,
             )
         )
-    assembled = [_onehot_col(n) if k == CATEGORY else n for n, k in spec.inputs]
+    assembled = [_onehot_col(n) if k == CATEGORY else safe_name(n) for n, k in spec.inputs]
     stages.append(VectorAssembler(inputCols=assembled, outputCol=output_col))
     return stages
 
@@ -118,7 +149,8 @@ def term_names(spec: FeatureSpec, vocab: dict[str, list[str]]) -> list[str]:
     names: list[str] = []
     for name, kind in spec.inputs:
         if kind == CATEGORY:
-            names += [f"{name}={v}" for v in vocab[name][:-1]]
+            labels = vocab[name] if name in vocab else vocab[safe_name(name)]
+            names += [f"{name}={v}" for v in labels[:-1]]
         else:
             names.append(name)
     return names

@@ -162,12 +162,14 @@ def mlp_encoding_stages(spec: FeatureSpec, output_col: str = "features") -> list
     Rescaling one-hot slots by their spread would blow rare categories up to
     large inputs, so only the numeric inputs are scaled.
     """
+    from tabfit.operators.features import safe_name
+
     cats = spec.categorical
     stages = [s for s in encoding_stages(spec, "_unused") if not isinstance(s, VectorAssembler)]
-    inputs = [f"{c}__vec" for c in cats]
+    inputs = [f"{safe_name(c)}__vec" for c in cats]
     if spec.numeric:
         stages += [
-            VectorAssembler(inputCols=spec.numeric, outputCol="numeric_raw"),
+            VectorAssembler(inputCols=[safe_name(n) for n in spec.numeric], outputCol="numeric_raw"),
             StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withStd=True, withMean=False),
         ]
         inputs.append("numeric_scaled")

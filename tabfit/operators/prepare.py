@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions import complete_condition
+from tabfit.functions import column, complete_condition
 
 
 def label_column(label: str, positive: str | None = None):
     """The target as a double: the column itself, or 1.0 where it equals the
     ``positive`` class value (for text labels such as yes/no) and 0.0 otherwise."""
     if positive is None:
-        return F.col(label).cast("double").alias("label")
-    return (F.col(label).cast("string") == F.lit(positive)).cast("double").alias("label")
+        return column(label).cast("double").alias("label")
+    return (column(label).cast("string") == F.lit(positive)).cast("double").alias("label")
 
 
 def complete_rows(
@@ -37,8 +37,8 @@ def complete_rows(
     if label in features:
         raise ValueError(f"the label {label!r} is also listed as a feature")
     checked = [label, *features, *(check or [])]
-    cols = ([F.col(key)] if key else []) + [label_column(label, positive)]
-    cols += [F.col(c) for c in features]
+    cols = ([column(key)] if key else []) + [label_column(label, positive)]
+    cols += [column(c) for c in features]
     return df.where(complete_condition(df, checked)).select(*cols)
 
 

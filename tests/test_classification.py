@@ -151,3 +151,21 @@ def test_threshold_report_matches_brute_force(spark, small_dir):
         assert r.tp + r.fp + r.tn + r.fn == r.test_rows == len(pdf)
     recalls = [r.recall for r in report]
     assert recalls == sorted(recalls, reverse=True)
+
+
+def test_awkward_column_names(spark):
+    from tabfit.operators.models import classifier_pipeline, coefficient_rows
+    from tabfit.operators.prepare import complete_rows
+
+    # Made-up rows whose column names hold dots and spaces, as CSV headers often do.
+    df = spark.createDataFrame(
+        [(1, 0.0, "a", 1.0), (2, 1.0, "b", 2.0), (3, 1.0, "a", 3.0), (4, 0.0, "b", 0.5), (5, 1.0, "a", 2.5)],
+        "id long, y double, `cat.x` string, `Avg. Income` double",
+    )
+    spec = FeatureSpec(label="y", inputs=(("cat.x", "category"), ("Avg. Income", "numeric")), key="id")
+    rows = complete_rows(df, "y", spec.features, key="id")
+    assert rows.columns == ["id", "label", "cat.x", "Avg. Income"]
+    model = fit_persisted(classifier_pipeline(spec, logistic(max_iter=20)), rows)
+    terms = [t for t, _ in coefficient_rows(spec, model)]
+    assert terms == ["intercept", "cat.x=a", "Avg. Income"]
+    assert model.transform(rows).count() == 5
