@@ -26,6 +26,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabfit.functions import column
+
 NUMERIC = "numeric"
 CATEGORY = "category"
 
@@ -166,7 +168,7 @@ def category_indices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if not columns:
         raise ValueError("name at least one categorical column")
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), column(c).alias("value")) for c in columns])
     counts = (
         df.select(F.inline(pairs))
         .groupBy("feature", "value")
@@ -191,7 +193,7 @@ def fit_scaler(
 
 def columns_to_vector(columns: Sequence[str]):
     """A dense vector column built from numeric columns, in the order given."""
-    return array_to_vector(F.array(*[F.col(c).cast("double") for c in columns]))
+    return array_to_vector(F.array(*[column(c).cast("double") for c in columns]))
 
 
 def vector_column_to_array(col: str):
