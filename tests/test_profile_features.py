@@ -124,3 +124,11 @@ def test_pca_matches_numpy(spark, medium_dir):
     scores = measures.measures_scaled_pca(spark, medium_dir).orderBy("sample_id").toPandas()
     want = z @ vecs[:, :4]
     np.testing.assert_allclose(scores[["pc1", "pc2", "pc3", "pc4"]].to_numpy(), want, rtol=1e-6, atol=1e-9)
+
+
+def test_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "z double, n long, s string")
+    rows = {r.column: r for r in column_profile(empty).collect()}
+    assert set(rows) == {"z", "n", "s"}
+    for r in rows.values():
+        assert r["count"] == 0 and r.mean is None and r.min is None and r.max_text is None
