@@ -272,7 +272,7 @@ def mlp_pipeline_fit(
         train.unpersist()
 
 
-def _saved_versions(spark: SparkSession, base: str) -> list[str]:
+def saved_versions(spark: SparkSession, base: str) -> list[str]:
     """Folders of the models saved under ``base``, oldest first.
 
     Each save writes a new version folder named by its time; the versions are
@@ -302,7 +302,7 @@ def stored_model(
     new version; earlier versions are kept, never overwritten.
     """
     if not refit:
-        for version in reversed(_saved_versions(spark, base)):
+        for version in reversed(saved_versions(spark, base)):
             try:
                 return PipelineModel.load(version)
             except Exception:
