@@ -7,7 +7,7 @@ import os
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 
-from tabfit.operators.models import saved_versions, linear, stored_model
+from tabfit.operators.models import linear, saved_versions, stored_model
 from tabfit.workspace import fingerprint, fresh_path, work_root
 
 
