@@ -179,8 +179,10 @@ def capped_sample(
     The ranking never sees a whole group: a hash threshold per group first
     keeps about ``cap`` plus a safety margin of distinct keys, which is
     checked and widened until it holds at least ``min(cap, rows)`` rows, and
-    copies of a key are pre-aggregated before any shuffle.  The number of
-    groups must be small (it is collected to the driver).
+    copies of a key are pre-aggregated before any shuffle.  The candidates
+    are cached (they are that small) so the check and the ranking share one
+    scan: two full passes in all unless a threshold has to widen.  The number
+    of groups must be small (it is collected to the driver).
     """
     h = uniform_hash(F.col(key), seed, salt)
     base = df.select(*group_cols, key).withColumn("_h", h)
@@ -213,19 +215,26 @@ def capped_sample(
         )
 
     while True:
-        candidates = base.where(F.col("_h") < _group_filter(group_cols, thresholds))
+        # Copies of a key are merged before anything is kept, so a hot key
+        # costs one row; the persisted set is about cap + margin keys per group.
+        copies = (
+            base.where(F.col("_h") < _group_filter(group_cols, thresholds))
+            .groupBy(*group_cols, key, "_h")
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .persist()
+        )
         have = {
             tuple(r[c] for c in group_cols): r["_n"]
-            for r in candidates.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
+            for r in copies.groupBy(*group_cols).agg(F.sum("_copies").alias("_n")).collect()
         }
         short = [g for g, t in thresholds.items() if t < 1.0 and have.get(g, 0) < need[g]]
         if not short:
             break
+        copies.unpersist()
         for g in short:
             thresholds[g] = min(1.0, thresholds[g] * 2.0)
 
     cap_col = _group_filter(group_cols, {g: float(need[g]) for g in thresholds})
-    copies = candidates.groupBy(*group_cols, key, "_h").agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*group_cols).orderBy("_h", key)
     before = F.coalesce(
         F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
