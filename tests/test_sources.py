@@ -217,3 +217,45 @@ def test_libsvm_parse_property(spark):
                 assert list(zip(got.idx, got.value)) == want[1]
 
     check()
+
+
+_FIELD_TOKENS = ["1", "2", " 3 ", "-1", "22.5", ".5", "1e2", "n/a", "12,5", "", "male", "female", " male", "MALE", "S", "C", "Q", "x"]
+_SURVIVAL_KINDS = ["int", "text", "double", "int", "int", "double", "text"]
+_SURVIVAL_VOCAB = {1: {"male", "female"}, 6: {"S", "C", "Q"}}
+
+
+def _reason_by_hand(line):
+    fields = [f.strip() for f in line.split(";")]
+    if len(fields) < len(_SURVIVAL_KINDS):
+        return "too_few_fields"
+    for f, kind in zip(fields, _SURVIVAL_KINDS):
+        if kind == "int" and not re.fullmatch(r"[+-]?[0-9]+", f):
+            return "bad_number"
+        if kind == "double" and not _NUM.match(f):
+            return "bad_number"
+    for pos, seen in _SURVIVAL_VOCAB.items():
+        if fields[pos] not in seen:
+            return "unseen_category"
+    return None
+
+
+def test_request_reasons_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tabfit.operators.scoring import validate_requests
+
+    # Made-up request lines built from valid and broken field values.
+    line = st.lists(st.sampled_from(_FIELD_TOKENS), min_size=0, max_size=9).map(";".join)
+    vocab = {"survival": {"sex": ["male", "female"], "embarked": ["S", "C", "Q"]}}
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=60))
+    def check(lines):
+        rows = [(i, "survival", text) for i, text in enumerate(lines)]
+        df = spark.createDataFrame(rows, "request_id long, target string, line string")
+        got = {r.request_id: r.reason for r in validate_requests(df, vocab).collect()}
+        for i, text in enumerate(lines):
+            assert got[i] == _reason_by_hand(text), text
+
+    check()
