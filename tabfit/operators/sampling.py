@@ -92,9 +92,12 @@ def number_rows(
     spark = df.sparkSession
     work_root(spark)
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
+    # At least as many ranges as input splits, so a range stays about the
+    # size of an input split however large the table.
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = (
-        tagged.repartitionByRange(*keys, F.col("_tie"))
+        tagged.repartitionByRange(ranges, *keys, F.col("_tie"))
         .sortWithinPartitions(*keys, F.col("_tie"))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())

@@ -27,6 +27,8 @@ from tabfit.sources.tables import read_table
 from tabfit.workspace import fresh_path
 
 TABLE = "score_requests"
+# Files taken per micro-batch, so a backlog never becomes one giant batch.
+STREAM_FILES_PER_BATCH = 100
 
 
 def request_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
 
     models = saved_models(spark, data_dir)
     paths = StreamPaths.under(stream_root or fresh_path(spark, "streams", "score_requests"))
-    streams = start_scoring(request_stream(spark, table_path(data_dir, TABLE)), models, paths)
+    source = request_stream(spark, table_path(data_dir, TABLE), files_per_batch=STREAM_FILES_PER_BATCH)
+    streams = start_scoring(source, models, paths)
     streams.await_termination()
     return read_scored(spark, paths)
 
