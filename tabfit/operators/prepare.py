@@ -51,3 +51,16 @@ def first_rows(df: DataFrame, order_by: str | Sequence[str], n: int) -> DataFram
     """The ``n`` rows that come first by ``order_by`` (a top-k, not a full sort)."""
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     return df.orderBy(*keys).limit(n)
+
+
+# Most rows a join side may have to be broadcast; larger sides are joined by
+# shuffling both.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only once counting it
+    shows it has at most ``max_rows`` rows; otherwise a shuffle join."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -117,8 +117,10 @@ def number_rows(
             F.lit(0),
         ),
     ).select("_pid", "_first", "_offset")
+    # One offset row per range; broadcast while that stays modest.
+    small = F.broadcast(offsets) if ranges <= 1_000_000 else offsets
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
+        ranged.join(small, "_pid")
         .withColumn(
             position_col,
             (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long"),

@@ -40,7 +40,7 @@ from tabfit.operators.models import (
     mlp_pipeline_fit,
     stored_model,
 )
-from tabfit.operators.prepare import with_label
+from tabfit.operators.prepare import join_small, with_label
 from tabfit.operators.profile import column_profile
 from tabfit.operators.sampling import capped_sample, concat, shuffle
 from tabfit.plans._common import (
@@ -300,8 +300,8 @@ FROM ({COMPLETE_CONTACTS_SQL})
 def _balanced_rows(spark: SparkSession, data_dir: str, train_cap: int, test_cap: int) -> DataFrame:
     """Complete rows of the balanced sample, one row per kept copy, with its part.
 
-    The sample holds at most (classes x caps) rows, so it is broadcast; the
-    full table is only ever filtered against it, never shuffled whole.
+    The sample holds at most (classes x caps) rows, so it is broadcast after
+    a count confirms it is small; the full table is only filtered against it.
     """
     # Checkpointed (it is small) so the sample is drawn once for both uses below.
     work_root(spark)
@@ -311,12 +311,8 @@ def _balanced_rows(spark: SparkSession, data_dir: str, train_cap: int, test_cap:
         .checkpoint(eager=True)
     )
     keys = picked.select("contact_id").distinct()
-    rows = (
-        campaign_complete_rows(spark, data_dir)
-        .join(F.broadcast(keys), "contact_id", "left_semi")
-        .dropDuplicates(["contact_id"])
-    )
-    return rows.join(F.broadcast(picked), "contact_id")
+    rows = join_small(campaign_complete_rows(spark, data_dir), keys, "contact_id", "left_semi")
+    return join_small(rows.dropDuplicates(["contact_id"]), picked, "contact_id")
 
 
 def campaign_balanced_logistic_holdout(
