@@ -132,3 +132,20 @@ def test_profile_of_an_empty_table(spark):
     assert set(rows) == {"z", "n", "s"}
     for r in rows.values():
         assert r["count"] == 0 and r.mean is None and r.min is None and r.max_text is None
+
+
+def test_profile_of_a_wide_table_matches_pandas(spark):
+    rng = np.random.default_rng(11)
+    # Made-up wide table: 40 numeric columns, some values missing.
+    data = rng.normal(size=(300, 40))
+    data[rng.random(size=data.shape) < 0.05] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in data]
+    df = spark.createDataFrame(rows, ", ".join(f"x{j} double" for j in range(40)))
+    got = {r.column: r for r in column_profile(df).collect()}
+    for j in range(40):
+        col = data[:, j][~np.isnan(data[:, j])]
+        r = got[f"x{j}"]
+        assert r["count"] == len(col)
+        assert r.mean == pytest.approx(col.mean(), rel=1e-9)
+        assert r.stddev == pytest.approx(col.std(ddof=1), rel=1e-9)
+        assert (r.min, r.max) == (col.min(), col.max())
