@@ -143,3 +143,16 @@ def test_concat_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
     b = spark.createDataFrame([("x", 1)], "v string, k long")
     assert sorted(tuple(r) for r in concat(a, b).collect()) == [(1, "x")] * 3
+
+
+def test_join_small_broadcasts_only_when_counted_small(spark):
+    from tabfit.operators.prepare import join_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(0, 100, 10).withColumnRenamed("id", "k")
+    both = join_small(big, small, "k")
+    neither = join_small(big, small, "k", max_rows=3)
+    assert sorted(r.k for r in both.collect()) == list(range(0, 100, 10))
+    assert sorted(r.k for r in neither.collect()) == list(range(0, 100, 10))
+    assert "broadcast" in both._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in neither._jdf.queryExecution().logical().toString().lower()

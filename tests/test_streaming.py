@@ -43,3 +43,17 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
     assert out.count() == source.count()
     scored_ids = Counter(r.request_id for r in out.select("request_id").collect())
     assert scored_ids == Counter(r.request_id for r in source.select("request_id").collect())
+
+
+def test_bounded_batches_cover_every_file(spark, small_dir, tmp_path):
+    source = read_table(spark, small_dir, "score_requests")
+    incoming = tmp_path / "incoming"
+    for i, part in enumerate(source.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        part.coalesce(1).write.parquet(str(incoming / f"p{i}"))
+    paths = StreamPaths.under(str(tmp_path / "stream"))
+    streams = start_scoring(
+        request_stream(spark, str(incoming / "*"), files_per_batch=1), requests.saved_models(spark, small_dir), paths
+    )
+    streams.await_termination()
+    assert all(q.lastProgress is not None for q in streams.queries)
+    assert read_scored(spark, paths).count() == source.count()
