@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+# The folder chosen for a local session without a checkpoint setting, kept so
+# every call in that session uses the same one.
+_LOCAL_ROOTS: dict[int, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,22 +32,23 @@ def work_root(spark: SparkSession) -> str:
     directory.  On a cluster an unset directory is an error, because a
     machine-local folder would not be visible to other executors.
     """
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    context_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(id(sc))
+    context_dir = sc.getCheckpointDir()
     if root and not context_dir:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     root = root or context_dir
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
             "models, result tables and checkpoints are written there"
         )
     root = tempfile.mkdtemp(prefix="tabfit-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CHECKPOINT_CONF, root)
+    sc.setCheckpointDir(root)
+    _LOCAL_ROOTS[id(sc)] = root
     log.info("no checkpoint directory set; using %s for this local session", root)
     return root
 

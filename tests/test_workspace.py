@@ -39,3 +39,30 @@ def test_model_versions_are_kept_and_the_newest_is_loaded(spark, tmp_path):
     versions = saved_versions(spark, base)
     assert len(fits) == 2 and len(versions) == 2
     assert all(os.path.isdir(v.removeprefix("file:")) for v in versions)
+
+
+def test_local_session_without_setting_gets_one_stable_folder(tmp_path):
+    import subprocess
+    import sys
+    import textwrap
+
+    empty_conf = tmp_path / "conf"
+    empty_conf.mkdir()
+    script = textwrap.dedent(
+        """
+        import sys
+        sys.path.insert(0, %r)
+        from pyspark.sql import SparkSession
+        from tabfit.workspace import work_root
+        spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+        assert spark.conf.get("spark.checkpoint.dir", None) is None
+        first, second = work_root(spark), work_root(spark)
+        assert first == second, (first, second)
+        assert spark.sparkContext.getCheckpointDir() is not None
+        spark.range(3).checkpoint(eager=True)
+        print("STABLE", first)
+        """
+    ) % os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, SPARK_CONF_DIR=str(empty_conf))
+    out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
+    assert "STABLE" in out.stdout, out.stderr[-2000:]
