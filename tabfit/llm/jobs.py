@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, quality, secret_scan, simhash, source_mix
+from tabfit.llm import packing, quality, secret_scan, simhash, source_mix, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    return vectors.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of 0.98 or more."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"))
