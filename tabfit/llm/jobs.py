@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, quality, secret_scan, simhash, source_mix, vectors
+from tabfit.llm import packing, quality, repeats, secret_scan, simhash, source_mix, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of the same label with a cosine of 0.98 or more."""
     return vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occurred earlier."""
+    return repeats.without_repeats(table(spark, data_dir, "documents")).drop("kept")
