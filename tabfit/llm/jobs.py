@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, quality, repeats, secret_scan, simhash, source_mix, vectors
+from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occurred earlier."""
     return repeats.without_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that nearly repeat one in an earlier document."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
