@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, vectors
+from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, text_model, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 or more words that nearly repeat one in an earlier document."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under models trained on nine tenths of them."""
+    return text_model.score_texts(table(spark, data_dir, "documents"), held_out(10))
