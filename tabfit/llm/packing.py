@@ -47,7 +47,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Words of letters go through the tokenizer as one text, cut at word ends."""
-        plain = [w for w in words if w.isalpha()]
+        plain = [w for w in words if w.lower().isalpha()]
         [row] = self._ids([" ".join(plain)])
         ends = np.flatnonzero(self.ends[np.frombuffer(row, self.kind)]) + 1
         if len(ends) == len(plain):
@@ -64,9 +64,10 @@ class WordEncoder:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = [w for w in set(itertools.chain.from_iterable(split)) if w not in self.known]
         if new:
-            # A full stop or comma after letters is a word of its own to the tokenizer.
+            # A full stop or comma after letters is a word of its own to the tokenizer,
+            # unless lower case adds a mark to the last letter.
             cores = {w: w.rstrip(".,") for w in new}
-            tailed = {w: c for w, c in cores.items() if c != w and c.isalpha()}
+            tailed = {w: c for w, c in cores.items() if c != w and c.lower().isalpha()}
             parts = {w for w in new if w not in tailed} | set(tailed.values()) | {w[len(c):] for w, c in tailed.items()}
             self._learn([w for w in parts if w not in self.known])
             for w, c in tailed.items():

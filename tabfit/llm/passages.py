@@ -178,11 +178,17 @@ def repeated_passages(
     wanted = wanted.groupBy("in").agg(F.collect_list(F.struct("low", "high", "copy", "pair")).alias("wanted"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["id", "of", "low", "high", "of_low", "of_high", "copy", "at", "values"]
         for batch in batches:
+            rows = []
             for t, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 values = shingles(t, shingle)
-                rows = [(*w["pair"].values(), w["copy"], w["low"], values[w["low"] : w["high"]].tobytes()) for w in wanted]
-                yield pd.DataFrame(rows, columns=["id", "of", "low", "high", "of_low", "of_high", "copy", "at", "values"])
+                for w in wanted:
+                    rows.append((*w["pair"].values(), w["copy"], w["low"], values[w["low"] : w["high"]].tobytes()))
+                    if len(rows) == 2000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+            yield pd.DataFrame(rows, columns=names)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

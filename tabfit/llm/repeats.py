@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.scratch import Scratch
 
-ANCHOR = 24
+ANCHOR = 16
 CHUNK = 4_000_000
 PLACE_BITS = 24
 BUCKET = 12_000_000
 WINDOWS_AT_ONCE = 500_000
 NO_KEY = np.iinfo(np.int64).max
-FIELDS = (("anchor", "<u8"), ("key", "<i8"), ("start", "<i8"), ("size", "<i4"))
+# Places are sent as steps, which compress well.  Half an anchor's bits tell
+# groups apart in a bucket; groups that share them are only sorted together.
+FIELDS = (("anchor", "<u4"), ("key", "<i8"), ("start", "<i8"), ("size", "<i4"))
+STEPS = ("key", "start")
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +45,6 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     h = words[:n] * np.uint64(0x9E3779B97F4A7C15)
     h ^= words[8 : 8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
     h ^= h >> np.uint64(29)
-    h += words[16 : 16 + n] * np.uint64(0x165667B19E3779F9)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     hashes, places = h, np.uint64(2**PLACE_BITS - 1)
@@ -108,13 +110,12 @@ def spans(key: np.ndarray, start: np.ndarray, length: int) -> pd.DataFrame:
 
 def repeat_spans(docs: DataFrame, length: int = 100, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Ranges ``low`` to ``high`` of bytes in documents ``key`` that repeat earlier ones; they may overlap."""
-    scratch = Scratch(docs.sparkSession, "repeats")
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.encode(text, "UTF-8").alias("data"))
     texts = texts.where(F.length("data") >= length)
     buckets = int((texts.agg(F.sum(F.length("data"))).first()[0] or 0) // BUCKET) + 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=9).compress
         for batch in batches:
             batch = batch.sort_values("key", kind="stable")
             held, total = [], 0
@@ -129,7 +130,11 @@ def repeat_spans(docs: DataFrame, length: int = 100, text: str = "text", key: st
                 yield dealt(held, pack)
 
     def dealt(pieces: list[tuple[int, int, bytes]], pack) -> pd.DataFrame:
-        """One row per bucket with its stretches; those seen before in these pieces are marked at once."""
+        """One row per bucket with its stretches.
+
+        Stretches seen before in these pieces are repeats already; their
+        ranges go to any bucket, as a row with count -1.
+        """
         whole, ends = b"".join(p[2] for p in pieces), np.cumsum([len(p[2]) for p in pieces])
         anchor, first, size = stretches(np.frombuffer(whole, np.uint8), ends, length)
         piece = np.searchsorted(ends, first, "right")
@@ -141,22 +146,29 @@ def repeat_spans(docs: DataFrame, length: int = 100, text: str = "text", key: st
         bucket = np.where(new, (anchor % np.uint64(buckets)).astype(np.int64), buckets)
         order = np.argsort(bucket, kind="stable")
         edge = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-        columns, rows = {"anchor": anchor, "key": key, "start": start, "size": size}, []
+        columns, rows = {"anchor": anchor >> np.uint64(32), "key": key, "start": start, "size": size}, []
+        packed = lambda name, values: np.diff(values, prepend=0) if name in STEPS else values
         for b in range(buckets):
             chosen = order[edge[b] : edge[b + 1]]
             if len(chosen):
-                head = b"".join(columns[name][chosen].astype(kind).tobytes() for name, kind in FIELDS)
+                head = b"".join(packed(name, columns[name][chosen]).astype(kind).tobytes() for name, kind in FIELDS)
                 rows.append((b, len(chosen), pack(head + b"".join([parts[i] for i in chosen.tolist()]))))
-        out = pd.DataFrame(rows, columns=["bucket", "count", "packed"])
-        return pd.concat([out, pd.DataFrame([(-1, len(done), pack(done.to_numpy("<i8").tobytes()))], columns=out.columns)])
+        if len(done):
+            rows.append((int(done["key"].iloc[0] % buckets), -1, pack(done.to_numpy("<i8").tobytes())))
+        return pd.DataFrame(rows, columns=["bucket", "count", "packed"])
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
-        columns, parts = {name: [] for name, _ in FIELDS}, []
+        columns, parts = {name: [np.empty(0, kind)] for name, kind in FIELDS}, []
+        found = [pd.DataFrame({"key": [], "low": [], "high": []}, dtype=np.int64)]
         for count, packed in zip(rows["count"], rows["packed"], strict=True):
             data, at = unpack(packed), 0
+            if count < 0:
+                found.append(pd.DataFrame(np.frombuffer(data, "<i8").reshape(-1, 3), columns=found[0].columns))
+                continue
             for name, kind in FIELDS:
-                columns[name].append(np.frombuffer(data, kind, count, at))
+                values = np.frombuffer(data, kind, count, at)
+                columns[name].append(np.cumsum(values) if name in STEPS else values)
                 at += count * np.dtype(kind).itemsize
             ends = at + np.cumsum(columns["size"][-1].astype(np.int64) + length - 1)
             parts += [data[a:b] for a, b in zip([at, *ends[:-1].tolist()], ends.tolist(), strict=True)]
@@ -166,7 +178,7 @@ def repeat_spans(docs: DataFrame, length: int = 100, text: str = "text", key: st
         shared = shared[np.lexsort([start[shared], key[shared]])]
         new, later = equal_before([parts[i] for i in shared.tolist()], key[shared], start[shared])
         later = shared[later]
-        found = [pd.DataFrame({"key": key[later], "low": start[later], "high": start[later] + size[later] + length - 1})]
+        found.append(pd.DataFrame({"key": key[later], "low": start[later], "high": start[later] + size[later] + length - 1}))
         rest = shared[new]
         times = np.bincount(which[rest], minlength=len(times))
         rest = rest[times[which[rest]] > 1]
@@ -181,20 +193,9 @@ def repeat_spans(docs: DataFrame, length: int = 100, text: str = "text", key: st
             found.append(spans(key[chosen][text], start[chosen][text] + window, length))
         return pd.concat(found)
 
-    dealt_rows = scratch.save(texts.mapInPandas(deal, "bucket int, count int, packed binary"), "stretches")
-
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for packed in batch["packed"]:
-                yield pd.DataFrame(np.frombuffer(unpack(packed), "<i8").reshape(-1, 3), columns=["key", "low", "high"])
-
-    kind = "key long, low long, high long"
-    early = dealt_rows.where("bucket < 0").select("packed").mapInPandas(marked, kind)
-    found = dealt_rows.where("bucket >= 0").groupBy("bucket").applyInPandas(find, kind)
-    spans_found = scratch.save(found.union(early), "spans")
-    scratch.drop("stretches")
-    return spans_found
+    dealt_rows = texts.mapInPandas(deal, "bucket int, count int, packed binary")
+    found = dealt_rows.groupBy("bucket").applyInPandas(find, "key long, low long, high long")
+    return Scratch(docs.sparkSession, "repeats").save(found, "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 100, text: str = "text", key: str = "doc_id") -> DataFrame:
