@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from tabfit.llm.scratch import Scratch
 
 WORD_END = "</w>"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+DOCS_AT_ONCE = 500
 
 
 class WordEncoder:
@@ -86,6 +87,13 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in batches that stay small when every text is unpacked."""
+    for batch in batches:
+        for at in range(0, len(batch), DOCS_AT_ONCE):
+            yield batch.iloc[at : at + DOCS_AT_ONCE]
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str) -> DataFrame:
     """Each document's ids and its place in its partition's token stream.
 
@@ -96,7 +104,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str)
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, begin = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], encoder.kind).tobytes()
-        for batch in batches:
+        for batch in small(batches):
             ids = [x + end for x in encoder.encode(batch["text"].tolist())]
             counts = np.array([len(x) for x in ids], np.int64) // encoder.kind.itemsize
             ends = begin + np.cumsum(counts)
@@ -142,7 +150,7 @@ def pack(
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for k, at, packed in zip(batch.index, batch["at"].tolist(), batch["ids"], strict=True):
                 ids = np.frombuffer(packed, f"<u{wide}").astype("<u4")
