@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.operators.features import FeatureSpec, encoding_stages, term_names, vocabularies
+from tabfit.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -273,24 +275,20 @@ def mlp_pipeline_fit(
 
 
 def saved_versions(spark: SparkSession, base: str) -> list[str]:
-    """Folders of the models saved under ``base``, oldest first.
+    """Folders of the finished models saved under ``base``, oldest first.
 
-    Each save writes a new version folder named by its time; the versions are
-    found by reading their small metadata files with Spark, so any file
-    system the session can read works.
+    Each save writes a new version folder named by its time, and last of all a
+    file with that name in it.  A version without that file was interrupted.
     """
-    from pyspark.errors import AnalysisException
-
+    if not path_exists(spark, base):
+        return []
     try:
-        files = (
-            spark.read.text(f"{base}/*/metadata")
-            .select(F.input_file_name().alias("f"))
-            .distinct()
-            .collect()
-        )
-    except AnalysisException:
+        names = spark.read.text(f"{base}/*/finished").distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    return sorted({r["f"].rsplit("/metadata/", 1)[0] for r in files})
+    return [f"{base}/{name}" for name in sorted(r["value"] for r in names)]
 
 
 def stored_model(
@@ -298,19 +296,17 @@ def stored_model(
 ) -> PipelineModel:
     """The newest pipeline saved under ``base``, or a new fit saved there.
 
-    With ``refit`` (or when nothing loads) the model is fitted and saved as a
-    new version; earlier versions are kept, never overwritten.
+    With ``refit`` (or when none is saved) the model is fitted and saved as a
+    new version; earlier versions are kept, never overwritten.  A finished
+    version that cannot be loaded is an error.
     """
-    if not refit:
-        for version in reversed(saved_versions(spark, base)):
-            try:
-                return PipelineModel.load(version)
-            except Exception:
-                # A version left half-written by an interrupted save is skipped.
-                log.info("skipping unreadable model version %s", version)
+    versions = [] if refit else saved_versions(spark, base)
+    if versions:
+        return PipelineModel.load(f"{versions[-1]}/model")
     model = fit()
-    path = f"{base}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    model.write().save(path)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{base}/{name}/model")
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{base}/{name}/finished")
     return model
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import uniform_hash
-from tabfit.workspace import work_root
+from tabfit.workspace import fresh_path, work_root, write_table
 
 # Most groups a capped sample takes; group sizes and thresholds are held on
 # the driver, and the sample (groups x caps) may be broadcast.
@@ -221,12 +221,12 @@ def capped_sample(
 
     while True:
         # Copies of a key are merged before anything is kept, so a hot key
-        # costs one row; the persisted set is about cap + margin keys per group.
-        copies = (
+        # costs one row; the written set is about cap + margin keys per group.
+        copies = write_table(
             base.where(F.col("_h") < _group_filter(group_cols, thresholds))
             .groupBy(*group_cols, key, "_h")
-            .agg(F.count(F.lit(1)).alias("_copies"))
-            .persist()
+            .agg(F.count(F.lit(1)).alias("_copies")),
+            fresh_path(df.sparkSession, "scratch", "capped_sample"),
         )
         have = {
             tuple(r[c] for c in group_cols): r["_n"]
@@ -235,7 +235,6 @@ def capped_sample(
         short = [g for g, t in thresholds.items() if t < 1.0 and have.get(g, 0) < need[g]]
         if not short:
             break
-        copies.unpersist()
         for g in short:
             thresholds[g] = min(1.0, thresholds[g] * 2.0)
 

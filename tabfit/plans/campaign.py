@@ -235,8 +235,8 @@ def campaign_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         *[
             binary_counts(_scored_test(model, test, rule)).select(F.lit(name).alias("model"), "*")
             for name, model, rule in (
-                ("logistic", campaign_logistic_model(spark, data_dir), True),
-                ("mlp", campaign_mlp_model(spark, data_dir), False),
+                ("logistic", campaign_logistic_model(spark, data_dir, refit=True), True),
+                ("mlp", campaign_mlp_model(spark, data_dir, refit=True), False),
             )
         ]
     )

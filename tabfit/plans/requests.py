@@ -107,6 +107,28 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
     return read_scored(spark, paths)
 
 
+def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late scoring requests arrive, per target and hour of sending.
+
+    ``target, hour, requests, retries, mean_delay_s, max_delay_s``: a retry is
+    a row whose ``request_id`` also came earlier, or a repeated row.  Rows
+    without either time count under the hour null or without a delay.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    return (
+        read_table(spark, data_dir, TABLE)
+        .groupBy("target", F.date_trunc("hour", "sent_at").alias("hour"), "request_id")
+        .agg(F.count("*").alias("rows"), F.count(delay).alias("timed"), F.sum(delay).alias("total"), F.max(delay).alias("longest"))
+        .groupBy("target", "hour")
+        .agg(
+            F.sum("rows").alias("requests"),
+            (F.sum("rows") - F.count_distinct("request_id") - F.max(F.col("request_id").isNull().cast("int"))).alias("retries"),
+            (F.sum("total") / F.sum("timed") / 1e6).alias("mean_delay_s"),
+            (F.max("longest") / 1e6).alias("max_delay_s"),
+        )
+    )
+
+
 def _field_rows_sql() -> str:
     from tabfit.sources.records import REQUEST_FIELDS
 

@@ -20,6 +20,8 @@ _WRITE_OPTIONS = {
     "escape": '"',
     "quote": '"',
 }
+# Records with line breaks keep a file from being split on read, so files stay small.
+_RECORDS_PER_FILE = 1_000_000
 _READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
 _CORRUPT = "_corrupt_record"
 
@@ -28,9 +30,11 @@ class CsvShapeError(ValueError):
     """A CSV record's field count differs from its header's."""
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a headed CSV folder at ``path``."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", records_per_file: int = _RECORDS_PER_FILE
+) -> None:
+    """Write ``df`` as a headed CSV folder at ``path``, in files of bounded length."""
+    df.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:

@@ -14,7 +14,6 @@ folder only see committed batches.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabfit.operators.scoring import TargetModel, model_vocabularies, score_validated, validate_requests
 from tabfit.sources.tables import SCHEMAS
+from tabfit.workspace import path_exists
 
 RESULT_SCHEMA = (
     "request_id long, received_at timestamp, target string, accepted boolean, "
@@ -62,16 +62,15 @@ class ScoringStreams:
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of request rows from the Parquet files at ``path``.
 
-    ``path`` is a folder (or glob) that receives request files; a single
-    local file is read through its folder with a file-name filter.
+    ``path`` is one file, a folder that receives request files, or a glob, on
+    any file system that the session can read.
     """
     reader = spark.readStream.schema(SCHEMAS["score_requests"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    # A file stream takes a single file only through a glob, here of one name.
+    return reader.parquet(path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 def start_scoring(
@@ -101,14 +100,12 @@ def start_scoring(
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Everything the stream has committed so far: scores and rejects together."""
-    cols = ["request_id", "received_at", "target", "accepted", "reason", "prediction", "probability"]
+    """Everything the stream has committed so far: scores and rejects together.
+
+    A sink that has not started yet counts as empty; files that cannot be read are an error.
+    """
     out = spark.createDataFrame([], RESULT_SCHEMA)
     for folder in (paths.scores, paths.rejects):
-        try:
-            part = spark.read.parquet(folder).select(*cols)
-        except Exception:
-            # Nothing committed to this sink yet.
-            continue
-        out = out.unionByName(part)
+        if path_exists(spark, folder):
+            out = out.unionByName(spark.read.schema(RESULT_SCHEMA).parquet(folder))
     return out
