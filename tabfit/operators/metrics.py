@@ -65,18 +65,6 @@ def binary_counts(
     )
 
 
-def regression_errors(
-    scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction"
-) -> DataFrame:
-    """One row: ``rows, mae, mse, rmse`` of ``label - prediction``."""
-    e = F.col(label_col) - F.col(prediction_col)
-    return scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.avg(e * e).alias("mse"),
-    ).withColumn("rmse", F.sqrt("mse"))
-
-
 def fit_summary(
     scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction"
 ) -> DataFrame:

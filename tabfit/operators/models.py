@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,11 +19,12 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,25 +35,13 @@ from tabfit.workspace import path_exists
 log = logging.getLogger(__name__)
 
 
-# Solver settings for a fit whose coefficients are reported: run to a tight
-# tolerance so they are those of the exact maximum-likelihood fit.
-EXACT_MAX_ITER = 1000
-EXACT_TOL = 1e-10
-# Spark's defaults, enough for a model that is used for its predictions.
-PREDICTIVE_MAX_ITER = 100
-PREDICTIVE_TOL = 1e-6
+# Newton steps of an exact fit.  Terms with a finite optimum settle within about ten.
+EXACT_STEPS = 25
 
 
-def logistic(
-    features_col: str = "features", max_iter: int = EXACT_MAX_ITER, tol: float = EXACT_TOL
-) -> LogisticRegression:
-    """Binary logistic regression with an intercept and no penalty.
-
-    By default the solver runs to a tight tolerance so the coefficients are
-    those of the exact maximum-likelihood fit, not an early stop; models
-    used only for prediction can pass Spark's default settings
-    (``PREDICTIVE_MAX_ITER``, ``PREDICTIVE_TOL``).
-    """
+def logistic(features_col: str = "features", max_iter: int = 100) -> LogisticRegression:
+    """Binary logistic regression with an intercept and no penalty, for
+    models that are used for their predictions."""
     return LogisticRegression(
         featuresCol=features_col,
         labelCol="label",
@@ -62,11 +51,23 @@ def logistic(
         standardization=True,
         family="binomial",
         maxIter=max_iter,
-        tol=tol,
         threshold=0.5,
     )
 
 
+def exact_logistic(features_col: str = "features") -> GeneralizedLinearRegression:
+    """The same model, fitted by Newton steps so that its coefficients are the
+    maximum-likelihood ones.
+
+    Each step is one pass over the rows.  A category value that only ever
+    occurs with one class has no finite optimum: its term grows with every
+    step, and the others are not disturbed by it.
+    """
+    return GeneralizedLinearRegression(
+        featuresCol=features_col, labelCol="label", family="binomial", link="logit", maxIter=EXACT_STEPS
+    )
+
+
 def linear(
     features_col: str = "features",
     reg_param: float = 0.0,
@@ -77,9 +78,9 @@ def linear(
 ) -> LinearRegression:
     """Least squares, optionally with an elastic-net penalty.
 
-    The ``normal`` solver makes one distributed pass to gather the Gram
-    matrix and solves the (small, feature-by-feature) system on the driver;
-    with an L1 term it iterates on that matrix, not on the rows.  The penalty
+    Up to 4,096 features take one distributed pass to gather the Gram matrix
+    and a small solve on the driver; with an L1 term that iterates on the
+    matrix, not on the rows.  Wider inputs take one pass per iteration.  The penalty
     is applied in standardised units, as Spark defines it.
     """
     return LinearRegression(
@@ -89,7 +90,7 @@ def linear(
         elasticNetParam=elastic_net,
         fitIntercept=fit_intercept,
         standardization=True,
-        solver="normal",
+        solver="auto",
         maxIter=max_iter,
         tol=tol,
     )
@@ -186,6 +187,23 @@ def _validation_log_loss(model, valid: DataFrame) -> float:
     return float("inf") if row["loss"] is None else float(row["loss"])
 
 
+def _mlp_rounds(
+    rows: DataFrame, layers: Sequence[int], seed: int, block_size: int, max_iter: int, chunk: int
+) -> Iterator[tuple[int, MultilayerPerceptronClassificationModel]]:
+    """The network after each round of ``chunk`` iterations, with the iterations
+    so far; ends when the solver converges or after ``max_iter`` in all."""
+    weights, done = None, 0
+    while done < max_iter:
+        rounds = min(chunk, max_iter - done)
+        est = mlp(layers, seed=seed, block_size=block_size, max_iter=rounds)
+        model = (est if weights is None else est.setInitialWeights(weights)).fit(rows)
+        ran = model.summary().totalIterations
+        weights, done = model.weights, done + max(ran, 1)
+        yield done, model
+        if ran < rounds:
+            return
+
+
 def fit_mlp_early_stopping(
     encoded: DataFrame,
     layers: Sequence[int],
@@ -197,44 +215,37 @@ def fit_mlp_early_stopping(
     patience: int = 1,
     validation_share: float = 0.1,
 ):
-    """Train an MLP in warm-started rounds of ``chunk`` L-BFGS iterations and
-    keep the weights with the lowest log-loss on a held-back validation part.
-
-    Training stops after ``patience`` rounds without improvement, when the
-    solver converges inside a round, or after ``max_iter`` iterations in all.
-    Long runs overfit; stopping on validation loss keeps the network at least
-    as accurate as its early iterations and saves most of the passes.
+    """Train an MLP on all rows for as many L-BFGS iterations as suit a
+    held-back validation part.
+
+    Training without that part goes on in warm-started rounds of ``chunk``
+    iterations until ``patience`` rounds bring no lower log-loss on it, the
+    solver converges, or ``max_iter`` is reached.  The returned network then
+    takes the best number of iterations over every row.  Long runs overfit;
+    stopping early keeps the network at least as accurate as its first rounds.
     """
-    from tabfit.operators.sampling import split
+    from tabfit.operators.sampling import assign_split
 
-    fit_part, valid_part = split(
-        encoded, key, (1.0 - validation_share, validation_share), seed, salt="early-stop:"
-    )
-    fit_part = persist_for_passes(fit_part)
-    valid_part = persist_for_passes(valid_part)
+    shares = (1.0 - validation_share, validation_share)
+    rows = assign_split(encoded, key, shares, ("fit", "validation"), seed, "early-stop:", "_use")
+    rows = persist_for_passes(rows.select("features", "label", "_use"))
     try:
-        best, best_loss, weights, done, stale = None, float("inf"), None, 0, 0
-        while done < max_iter:
-            rounds = min(chunk, max_iter - done)
-            est = mlp(layers, seed=seed, block_size=block_size, max_iter=rounds)
-            if weights is not None:
-                est = est.setInitialWeights(weights)
-            model = est.fit(fit_part)
-            ran = model.summary().totalIterations
-            done += max(ran, 1)
-            weights = model.weights
+        valid_part = rows.where("_use = 'validation'")
+        best, best_loss, stale = None, float("inf"), 0
+        for done, model in _mlp_rounds(rows.where("_use = 'fit'"), layers, seed, block_size, max_iter, chunk):
             loss = _validation_log_loss(model, valid_part)
-            if loss < best_loss - 1e-9:
-                best, best_loss, stale = model, loss, 0
+            log.info("mlp: %d iterations, validation log-loss %.6f", done, loss)
+            if best is None or loss < best_loss - 1e-9:
+                best, best_loss, stale = done, loss, 0
             else:
                 stale += 1
-            log.info("mlp: %d iterations, validation log-loss %.6f", done, loss)
-            if stale >= patience or ran < rounds:
+            if stale >= patience:
                 break
-        return best
+        for _, model in _mlp_rounds(rows, layers, seed, block_size, best, chunk):
+            final = model
+        return final
     finally:
-        fit_part.unpersist()
-        valid_part.unpersist()
+        rows.unpersist()
 
 
 def mlp_pipeline_fit(
@@ -256,22 +267,16 @@ def mlp_pipeline_fit(
     the input, which is measured from the fitted encoder.  Otherwise the
     layout is the measured input width, ``hidden``, then ``n_classes``.
     """
-    train = persist_for_passes(train)
-    try:
-        encoder = Pipeline(stages=mlp_encoding_stages(spec)).fit(train)
-        width = encoded_width(encoder, spec)
-        if tail_layers is not None:
-            layers = [width, *tail_layers]
-        elif layers is None:
-            layers = [width, *hidden, n_classes]
-        elif layers[0] != width:
-            raise ValueError(f"first layer is {layers[0]} wide but the features are {width} wide")
-        net = fit_mlp_early_stopping(
-            encoder.transform(train), layers, spec.key, seed, block_size, max_iter
-        )
-        return PipelineModel(stages=[*encoder.stages, net])
-    finally:
-        train.unpersist()
+    encoder = Pipeline(stages=mlp_encoding_stages(spec)).fit(train)
+    width = encoded_width(encoder, spec)
+    if tail_layers is not None:
+        layers = [width, *tail_layers]
+    elif layers is None:
+        layers = [width, *hidden, n_classes]
+    elif layers[0] != width:
+        raise ValueError(f"first layer is {layers[0]} wide but the features are {width} wide")
+    net = fit_mlp_early_stopping(encoder.transform(train), layers, spec.key, seed, block_size, max_iter)
+    return PipelineModel(stages=[*encoder.stages, net])
 
 
 def saved_versions(spark: SparkSession, base: str) -> list[str]:

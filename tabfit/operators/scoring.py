@@ -148,12 +148,6 @@ def model_vocabularies(models: Mapping[str, TargetModel]) -> dict[str, dict[str,
     return {t: vocabularies(tm.model) for t, tm in models.items()}
 
 
-def score_requests(requests: DataFrame, models: Mapping[str, TargetModel]) -> tuple[DataFrame, DataFrame]:
-    """Validate against the models' own vocabularies, then score: returns
-    ``(scores, rejects)``."""
-    return score_validated(validate_requests(requests, model_vocabularies(models)), models)
-
-
 def write_scored(
     validated: DataFrame,
     models: Mapping[str, TargetModel],

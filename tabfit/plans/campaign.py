@@ -30,11 +30,10 @@ from tabfit.operators.features import (
 )
 from tabfit.operators.metrics import binary_counts, confusion_table
 from tabfit.operators.models import (
-    PREDICTIVE_MAX_ITER,
-    PREDICTIVE_TOL,
     classifier_pipeline,
     coefficient_rows,
     coefficient_table,
+    exact_logistic,
     fit_persisted,
     logistic,
     mlp_pipeline_fit,
@@ -150,7 +149,7 @@ def campaign_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     """Intercept and one coefficient per encoded feature of the unpenalised
     logistic model fitted on all complete contacts."""
     rows = campaign_complete_rows(spark, data_dir)
-    model = fit_persisted(classifier_pipeline(SPEC, logistic()), rows)
+    model = fit_persisted(classifier_pipeline(SPEC, exact_logistic()), rows)
     return coefficient_table(spark, coefficient_rows(SPEC, model))
 
 
@@ -169,7 +168,7 @@ def campaign_logistic_model(spark: SparkSession, data_dir: str, refit: bool = Fa
     training part), fitting it first when it is not stored yet."""
     path = holdout_model_path(spark, data_dir, TABLE, "campaign_logistic")
     def fit():
-        estimator = logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)
+        estimator = logistic()
         return fit_persisted(classifier_pipeline(SPEC, estimator), _training_rows(spark, data_dir))
 
     return stored_model(spark, path, fit, refit)
@@ -327,7 +326,7 @@ def campaign_balanced_logistic_holdout(
     """
     rows = _balanced_rows(spark, data_dir, train_cap, test_cap)
     model = fit_persisted(
-        classifier_pipeline(SPEC, logistic(max_iter=PREDICTIVE_MAX_ITER, tol=PREDICTIVE_TOL)),
+        classifier_pipeline(SPEC, logistic()),
         rows.where(F.col("part") == "train"),
     )
     scored = _scored_test(model, rows.where(F.col("part") == "test"), True)

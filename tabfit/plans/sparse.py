@@ -15,15 +15,12 @@ from pyspark.sql import types as T
 from tabfit.operators.models import coefficient_table, fit_persisted, linear, penalty_grid, tune_linear
 from tabfit.operators.sampling import assign_split
 from tabfit.plans._common import SPLIT_SEED
-from tabfit.sources.libsvm import dense_features, entries_long, parse_libsvm_lines, vector_width
+from tabfit.sources.libsvm import entries_long, parse_libsvm_lines, sparse_vectors, vector_width
 from tabfit.sources.tables import read_table
-from tabfit.workspace import fresh_path, save_result, work_root
+from tabfit.workspace import fresh_path, save_result
 
 TABLE = "sparse_samples"
 TUNING_WEIGHTS = (0.9, 0.1)
-# Widest vector the least-squares solver takes as normal equations; the
-# samples are densified, so wider inputs are refused rather than blown up.
-MAX_WIDTH = 4096
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,25 +37,11 @@ def sparse_samples_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Well-formed samples as ``sample_id, label, features`` (dense, absent
-    entries 0) and the vector width.
-
-    The parsed entries are checkpointed first: densifying looks entries up
-    once per slot, and without the cut the optimizer would inline the whole
-    parse into every lookup.
-    """
-    work_root(spark)
-    parsed = (
-        _parsed(spark, data_dir)
-        .where("well_formed")
-        .select("sample_id", "label", "idx", "value")
-        .checkpoint(eager=True)
-    )
-    width = vector_width(parsed.withColumn("well_formed", F.lit(True)))
-    if width > MAX_WIDTH:
-        raise ValueError(f"vectors are {width} wide; at most {MAX_WIDTH} are supported")
-    rows = parsed.select("sample_id", "label", dense_features(width).alias("features"))
-    return rows, width
+    """Well-formed samples as ``sample_id, label, features`` (sparse vectors)
+    and the vector width."""
+    parsed = _parsed(spark, data_dir)
+    width = vector_width(parsed)
+    return sparse_vectors(parsed, width, fresh_path(spark, "scratch", "sparse_design")), width
 
 
 def _coefficients(spark: SparkSession, model, width: int) -> DataFrame:

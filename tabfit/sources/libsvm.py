@@ -8,9 +8,10 @@ text files with Spark's own reader.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabfit.functions import DECIMAL_PATTERN, is_decimal_text, strip_space
 
@@ -76,16 +77,23 @@ def vector_width(parsed: DataFrame) -> int:
     return 0 if row["m"] is None else int(row["m"]) + 1
 
 
-def dense_features(width: int, idx: str = "idx", value: str = "value") -> Column:
-    """A dense vector of ``width`` slots from index and value arrays; absent
-    slots are 0."""
-    lookup = F.map_from_arrays(F.col(idx), F.col(value))
-    return array_to_vector(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
-            lambda j: F.coalesce(F.try_element_at(lookup, j), F.lit(0.0)),
-        )
-    ) if width > 0 else array_to_vector(F.array().cast("array<double>"))
+def sparse_vectors(parsed: DataFrame, width: int, path: str, key: str = "sample_id") -> DataFrame:
+    """Well-formed lines as ``key, label, features``, written to Parquet at ``path``.
+
+    ``features`` is a sparse vector of ``width`` slots.  It is written as the
+    plain fields of a vector and read back as one, so a row's size depends on
+    its entries alone, however wide the vectors are.
+    """
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).alias("size"),
+        F.col("idx").alias("indices"),
+        F.col("value").alias("values"),
+    )
+    rows = parsed.where("well_formed").select(key, "label", vector.alias("features"))
+    rows.write.parquet(path)
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("features", VectorUDT())])
+    return parsed.sparkSession.read.schema(schema).parquet(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
