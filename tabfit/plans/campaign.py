@@ -41,7 +41,7 @@ from tabfit.operators.models import (
 )
 from tabfit.operators.prepare import join_small, with_label
 from tabfit.operators.profile import column_profile
-from tabfit.operators.sampling import capped_sample, concat, shuffle
+from tabfit.operators.sampling import capped_sample, concat, number_rows, shuffle
 from tabfit.plans._common import (
     SPLIT_SEED,
     complete_table,
@@ -255,7 +255,55 @@ def campaign_score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_result(spark, scored, "campaign_score_contacts")
 
 
+def campaign_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who have not subscribed, likeliest subscriber first; written as a table.
+
+    ``position, client_id, contacts, probability``: a client counts as
+    subscribed once any of their rows says so.  ``contacts`` counts different
+    contacts, ``probability`` is the highest among the client's scored rows
+    (clients without one are left out), and ties go to the smaller client_id.
+    """
+    model = campaign_logistic_model(spark, data_dir)
+    raw = read_table(spark, data_dir, TABLE)
+    clients = raw.groupBy("client_id").agg(
+        F.count_distinct("contact_id").alias("contacts"),
+        F.max(F.coalesce(F.col("y") == 1, F.lit(False))).alias("subscribed"),
+    )
+    rows = raw.where(complete_condition(raw, SPEC.features)).select("client_id", *SPEC.features)
+    chances = model.transform(rows).groupBy("client_id").agg(F.max(probability_of_one()).alias("probability"))
+    open_clients = clients.where("not subscribed").join(chances, "client_id")
+    listed = number_rows(
+        open_clients.select("client_id", "contacts", "probability"), [F.desc("probability"), F.asc("client_id")]
+    )
+    return save_result(spark, listed.select("position", "client_id", "contacts", "probability"), "campaign_call_list")
+
+
+# Ages outside this range are typing errors.
+POSSIBLE_AGES = (1, 120)
+
+
+def campaign_cleaned_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contact with category spellings unified and impossible ages
+    emptied; written as a table for later training.
+
+    Category values lose outer spaces and upper case, so ``ADMIN`` and
+    `` admin`` become ``admin``.  Missing values stay missing.
+    """
+    rows = read_table(spark, data_dir, TABLE).dropDuplicates(["contact_id"])
+    clean = {c: F.lower(F.trim(c)) for c in CATEGORICAL}
+    clean["age"] = F.when(F.col("age").between(*POSSIBLE_AGES), F.col("age"))
+    return save_result(spark, rows.withColumns(clean), "campaign_cleaned_contacts")
+
+
 # SQL stating the expected result (DuckDB, tables as views) for the exact-valued campaign jobs.
+CLEANED_CONTACTS_SQL = """
+SELECT DISTINCT ON (contact_id) * REPLACE (
+  lower(trim(job)) AS job, lower(trim(marital)) AS marital, lower(trim(education)) AS education,
+  lower(trim(contact)) AS contact, lower(trim(month)) AS month, lower(trim(poutcome)) AS poutcome,
+  CASE WHEN age BETWEEN 1 AND 120 THEN age END AS age)
+FROM campaign_contacts
+"""
+
 COMPLETE_CONTACTS_SQL = """
 SELECT contact_id, CAST(y AS DOUBLE) AS label,
        job, marital, education, contact, month, poutcome,

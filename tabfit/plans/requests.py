@@ -10,7 +10,7 @@ per-record logic as requests arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.operators.features import category_indices
@@ -21,10 +21,11 @@ from tabfit.operators.scoring import (
     vocabulary_from,
     write_scored,
 )
+from tabfit.operators.sampling import concat
 from tabfit.plans import campaign, survival, tracts
-from tabfit.sources.records import parse_request_lines
+from tabfit.sources.records import REQUEST_FIELDS, TEXT, parse_request_lines
 from tabfit.sources.tables import read_table
-from tabfit.workspace import fresh_path
+from tabfit.workspace import fresh_path, save_result
 
 TABLE = "score_requests"
 # Files taken per micro-batch, so a backlog never becomes one giant batch.
@@ -107,31 +108,140 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
     return read_scored(spark, paths)
 
 
+def request_current_answers(spark: SparkSession, data_dir: str, stream_root: str | None = None) -> DataFrame:
+    """One current answer per scoring request: that of its latest arrival.
+
+    Requests are scored as a stream (see ``score_requests_stream``, also for
+    ``stream_root``), which only ever adds answers.  The table of current
+    answers is derived from all of them, so it does not depend on the order
+    or the batches in which requests arrive.  ``arrivals`` counts a request's
+    different arrival times; re-sent copies share one.
+    """
+    answers = score_requests_stream(spark, data_dir, stream_root)
+    return save_result(spark, current_answers(answers), "request_current_answers")
+
+
+def current_answers(answers: DataFrame) -> DataFrame:
+    """The latest answer of each ``request_id``, and its number of arrivals.
+
+    Answers are first reduced to one per arrival, so a request that was
+    re-sent very often does not meet in one task.
+    """
+    fields = ["target", "accepted", "reason", "prediction", "probability"]
+    arrivals = answers.groupBy("request_id", "received_at").agg(F.max(F.struct(*fields)).alias("answer"))
+    latest = arrivals.groupBy("request_id").agg(
+        F.max(F.struct("received_at", "answer")).alias("last"), F.count("*").alias("arrivals")
+    )
+    return latest.select(
+        "request_id", "last.received_at", "last.answer.target", "arrivals", *[f"last.answer.{f}" for f in fields[1:]]
+    )
+
+
+HOUR = 3_600_000_000
+
+
 def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late scoring requests arrive, per target and hour of sending.
+    """How late scoring requests arrive and how many are retries, per target and
+    hour (UTC) of arrival, to size the stream's trigger.
 
-    ``target, hour, requests, retries, mean_delay_s, max_delay_s``: a retry is
-    a row whose ``request_id`` also came earlier, or a repeated row.  Rows
-    without either time count under the hour null or without a delay.
+    Every row counts, copies included.  A retry is a row whose request also
+    arrived earlier, under any target.  The median and the 95th percentile are
+    delays that occur: the smallest that enough rows do not exceed.
     """
-    delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
-    return (
-        read_table(spark, data_dir, TABLE)
-        .groupBy("target", F.date_trunc("hour", "sent_at").alias("hour"), "request_id")
-        .agg(F.count("*").alias("rows"), F.count(delay).alias("timed"), F.sum(delay).alias("total"), F.max(delay).alias("longest"))
-        .groupBy("target", "hour")
-        .agg(
-            F.sum("rows").alias("requests"),
-            (F.sum("rows") - F.count_distinct("request_id") - F.max(F.col("request_id").isNull().cast("int"))).alias("retries"),
-            (F.sum("total") / F.sum("timed") / 1e6).alias("mean_delay_s"),
-            (F.max("longest") / 1e6).alias("max_delay_s"),
+    requests = read_table(spark, data_dir, TABLE)
+    arrived = F.unix_micros("received_at")
+    rows = requests.groupBy(
+        "request_id", "target", arrived.alias("arrived"), (arrived - F.unix_micros("sent_at")).alias("delay")
+    ).agg(F.count("*").alias("n"))
+    first = requests.groupBy(F.col("request_id").alias("of")).agg(F.min(arrived).alias("first"))
+    delays = (
+        rows.join(first, F.col("request_id") == F.col("of"))
+        .groupBy("target", F.timestamp_micros(F.col("arrived") - F.pmod("arrived", F.lit(HOUR))).alias("hour"), "delay")
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("arrived") > F.col("first"), F.col("n")).otherwise(0)).alias("retries"))
+    )
+    hour = Window.partitionBy("target", "hour")
+    ranked = delays.withColumn("upto", F.sum("n").over(hour.orderBy("delay"))).withColumn("all", F.sum("n").over(hour))
+    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("delay"))) / 1e6
+    return ranked.groupBy("target", "hour").agg(
+        F.sum("n").alias("requests"),
+        F.sum("retries").alias("retries"),
+        (F.sum(F.col("delay") * F.col("n")) / F.sum("n") / 1e6).alias("mean_delay_s"),
+        reached(50).alias("median_delay_s"),
+        reached(95).alias("p95_delay_s"),
+        (F.max("delay") / 1e6).alias("max_delay_s"),
+    )
+
+
+def _feature_values(rows: DataFrame, target: str) -> DataFrame:
+    """Training rows in long form: ``target, feature, text, number``."""
+    values = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            (F.col(name) if kind == TEXT else F.lit(None)).cast("string").alias("text"),
+            (F.lit(None) if kind == TEXT else F.col(name)).cast("double").alias("number"),
         )
+        for name, kind in REQUEST_FIELDS[target]
+    ]
+    return rows.select(F.lit(target).alias("target"), F.inline(F.array(*values)))
+
+
+def request_training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far scoring requests differ from each model's training data, per feature.
+
+    ``shift`` is the difference of a numeric feature's means in training
+    standard deviations.  ``distance`` is the total variation distance between
+    a text feature's value shares: 0 for equal shares, 1 for no value in
+    common.  Requests that would be rejected count for the fields they have.
+    """
+    training = concat(
+        _feature_values(campaign.campaign_complete_rows(spark, data_dir), "campaign"),
+        _feature_values(survival.survival_complete_rows(spark, data_dir), "survival"),
+        _feature_values(tracts.tract_complete_rows(spark, data_dir), "tract"),
+    ).withColumn("asked", F.lit(False))
+    asked = parse_request_lines(read_table(spark, data_dir, TABLE))
+    asked = asked.select("target", F.col("field").alias("feature"), "text", "number", F.lit(True).alias("asked"))
+    values = training.unionByName(asked)
+    kinds = [(t, name, kind == TEXT) for t, fields in REQUEST_FIELDS.items() for name, kind in fields]
+    features = F.broadcast(spark.createDataFrame(kinds, "target string, feature string, is_text boolean"))
+    feature = ["target", "feature"]
+    side = lambda value, is_asked: F.when(F.col("asked") == is_asked, F.col(value))
+    numbers = values.join(features.where("not is_text"), feature).groupBy(feature).agg(
+        F.count(side("number", False)).alias("train_rows"),
+        F.count(side("number", True)).alias("request_rows"),
+        F.avg(side("number", False)).alias("train_mean"),
+        F.avg(side("number", True)).alias("request_mean"),
+        F.stddev_samp(side("number", False)).alias("spread"),
     )
+    shift = F.when(F.col("spread") > 0, (F.col("request_mean") - F.col("train_mean")) / F.col("spread"))
+    numbers = numbers.select(*feature, "train_rows", "request_rows", "train_mean", "request_mean", shift.alias("shift"))
+    texts = values.join(features.where("is_text"), feature).where("text is not null").groupBy(*feature, "text").agg(
+        F.count(side("text", False)).alias("trained"), F.count(side("text", True)).alias("requested")
+    )
+    totals = texts.groupBy(feature).agg(F.sum("trained").alias("train_rows"), F.sum("requested").alias("request_rows"))
+    # One row per text feature.
+    apart = F.abs(F.try_divide("trained", "train_rows") - F.try_divide("requested", "request_rows"))
+    texts = texts.join(F.broadcast(totals), feature).groupBy(*feature, "train_rows", "request_rows")
+    texts = texts.agg(F.least(F.sum(apart) / 2, F.lit(1.0)).alias("distance"))
+    found = numbers.unionByName(texts, allowMissingColumns=True)
+    return features.drop("is_text").join(found, feature, "left").fillna(0, ["train_rows", "request_rows"])
 
 
-def _field_rows_sql() -> str:
-    from tabfit.sources.records import REQUEST_FIELDS
+# SQL stating the expected result (DuckDB, tables as views): delays per target and hour of arrival.
+REQUEST_LATENCY_SQL = """
+WITH x AS (
+  SELECT target, date_trunc('hour', received_at) AS hour,
+         epoch_us(received_at) - epoch_us(sent_at) AS delay,
+         received_at > min(received_at) OVER (PARTITION BY request_id) AS retry
+  FROM score_requests
+)
+SELECT target, hour, count(*) AS requests, count(*) FILTER (WHERE retry) AS retries,
+       sum(delay) / count(*) / 1e6 AS mean_delay_s, quantile_disc(delay, 0.5) / 1e6 AS median_delay_s,
+       quantile_disc(delay, 0.95) / 1e6 AS p95_delay_s, max(delay) / 1e6 AS max_delay_s
+FROM x GROUP BY target, hour
+"""
+
 
+def _field_rows_sql() -> str:
     rows = [
         f"('{t}', {i + 1}, '{name}', '{kind}')"
         for t, fields in REQUEST_FIELDS.items()

@@ -15,7 +15,14 @@ from pyspark.sql import types as T
 from tabfit.operators.models import coefficient_table, fit_persisted, linear, penalty_grid, tune_linear
 from tabfit.operators.sampling import assign_split
 from tabfit.plans._common import SPLIT_SEED
-from tabfit.sources.libsvm import entries_long, parse_libsvm_lines, sparse_vectors, vector_width
+from tabfit.sources.libsvm import (
+    entries_long,
+    parse_libsvm_lines,
+    read_libsvm_lines,
+    sparse_vectors,
+    vector_width,
+    write_libsvm,
+)
 from tabfit.sources.tables import read_table
 from tabfit.workspace import fresh_path, save_result
 
@@ -36,6 +43,24 @@ def sparse_samples_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries_long(parsed)
 
 
+def sparse_files_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the well-formed samples to LIBSVM text files and load them again:
+    ``label, width, indices, values`` with zero-based indices.
+
+    ``width`` is the largest index of all files.  Rejected lines go to a side
+    table and never reach the files.
+    """
+    parsed = _parsed(spark, data_dir)
+    rejected = parsed.where(~F.col("well_formed")).select("sample_id", "line")
+    rejected.write.parquet(fresh_path(spark, "tables", "sparse_files_rejected"))
+    path = fresh_path(spark, "libsvm", TABLE)
+    write_libsvm(parsed, path)
+    loaded = read_libsvm_lines(spark, path)
+    return loaded.select(
+        "label", F.lit(vector_width(loaded)).alias("width"), F.col("idx").alias("indices"), F.col("value").alias("values")
+    )
+
+
 def sparse_design(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Well-formed samples as ``sample_id, label, features`` (sparse vectors)
     and the vector width."""

@@ -19,6 +19,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "quote": '"',
+    # A line break of any kind inside a field survives only within quotes.
+    "quoteAll": "true",
 }
 # Records with line breaks keep a file from being split on read, so files stay small.
 _RECORDS_PER_FILE = 1_000_000

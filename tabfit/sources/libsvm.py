@@ -96,6 +96,22 @@ def sparse_vectors(parsed: DataFrame, width: int, path: str, key: str = "sample_
     return parsed.sparkSession.read.schema(schema).parquet(path)
 
 
+def write_libsvm(parsed: DataFrame, path: str, line_col: str = "line") -> None:
+    """Write the well-formed lines as LIBSVM text files, one sample per line with single spaces."""
+    line = F.regexp_replace(strip_space(F.col(line_col)), r"\s+", " ")
+    parsed.where("well_formed").select(line.alias("value")).write.text(path)
+
+
+def read_libsvm_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Samples of LIBSVM text files in the columns of ``parse_libsvm_lines``.
+
+    Entries stay in arrays, zeros included, so any width is read at the same
+    cost.  ``sample_id`` numbers the rows of this read.
+    """
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("sample_id"), F.col("value").alias("line"))
+    return parse_libsvm_lines(lines)
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Read LIBSVM text files with Spark's reader: ``label, features``.
 

@@ -60,9 +60,10 @@ def test_csv_files_have_bounded_length(spark, tmp_path):
 
 def test_request_latency_matches_pandas(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/score_requests.parquet").toPandas()
-    rows["hour"] = rows["sent_at"].dt.floor("h")
+    rows["hour"] = rows["received_at"].dt.floor("h")
     rows["delay"] = (rows["received_at"] - rows["sent_at"]).dt.total_seconds()
+    rows["retry"] = rows["received_at"] > rows.groupby("request_id")["received_at"].transform("min")
     groups = rows.groupby(["target", "hour"])
-    expected = {k: (len(g), len(g) - g["request_id"].nunique(), round(g["delay"].mean(), 4), round(g["delay"].max(), 4)) for k, g in groups}
+    expected = {k: (len(g), g["retry"].sum(), round(g["delay"].mean(), 4), round(g["delay"].max(), 4)) for k, g in groups}
     got = requests.request_latency_profile(spark, small_dir).toPandas().dropna(subset=["target", "hour"])
     assert {(r.target, r.hour): (r.requests, r.retries, round(r.mean_delay_s, 4), round(r.max_delay_s, 4)) for r in got.itertuples()} == expected
