@@ -93,7 +93,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
     everything that has arrived is processed, and return what the stream
     wrote (scores and rejects).
 
-    ``stream_root`` holds the stream's sinks and checkpoint; running again
+    ``stream_root`` holds the stream's results and checkpoint; running again
     with the same root resumes from the checkpoint.  By default each call
     starts a fresh stream.
     """
@@ -103,8 +103,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, stream_root: str |
     models = saved_models(spark, data_dir)
     paths = StreamPaths.under(stream_root or fresh_path(spark, "streams", "score_requests"))
     source = request_stream(spark, table_path(data_dir, TABLE), files_per_batch=STREAM_FILES_PER_BATCH)
-    streams = start_scoring(source, models, paths)
-    streams.await_termination()
+    start_scoring(source, models, paths).awaitTermination()
     return read_scored(spark, paths)
 
 

@@ -6,21 +6,24 @@ once when the stream starts.  No state is kept between records: late or
 repeated requests are scored again, never merged or dropped, and no
 watermark is set, so nothing is ever too late.
 
-Accepted scores and rejects go to their own Parquet sinks.  Spark's file
-sink commits each micro-batch in its own log, so restarting from the
-checkpoint neither loses nor repeats an output row, and readers of a sink
-folder only see committed batches.
+Each micro-batch is read once and written to two new folders, one for scores
+and one for rejects.  A note that names them is written last.  A batch that
+was interrupted is repeated after a restart, into folders of its own, and
+readers take one finished attempt of each batch.  So no output row is lost or
+repeated, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabfit.operators.scoring import TargetModel, model_vocabularies, score_validated, validate_requests
+from tabfit.operators.scoring import TargetModel, model_vocabularies, validate_requests, write_scored
 from tabfit.sources.tables import SCHEMAS
 from tabfit.workspace import path_exists
 
@@ -28,35 +31,22 @@ RESULT_SCHEMA = (
     "request_id long, received_at timestamp, target string, accepted boolean, "
     "reason string, prediction double, probability double"
 )
+NOTE_SCHEMA = "batch long, name string"
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a request stream writes: scores, rejects and their checkpoints."""
+    """Where a request stream writes: scores, rejects, notes of finished batches, and its checkpoint."""
 
     scores: str
     rejects: str
+    finished: str
     checkpoint: str
 
     @classmethod
     def under(cls, root: str) -> StreamPaths:
         root = root.rstrip("/")
-        return cls(f"{root}/scores", f"{root}/rejects", f"{root}/checkpoint")
-
-
-@dataclass(frozen=True)
-class ScoringStreams:
-    """The two running queries of a request stream (scores and rejects)."""
-
-    queries: tuple[StreamingQuery, ...]
-
-    def await_termination(self) -> None:
-        for q in self.queries:
-            q.awaitTermination()
-
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
+        return cls(f"{root}/scores", f"{root}/rejects", f"{root}/finished", f"{root}/checkpoint")
 
 
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,34 +68,35 @@ def start_scoring(
     models: Mapping[str, TargetModel],
     paths: StreamPaths,
     available_now: bool = True,
-) -> ScoringStreams:
+) -> StreamingQuery:
     """Start scoring ``stream`` with fixed ``models`` into ``paths``.
 
-    With ``available_now`` the queries process what has arrived and stop;
-    otherwise they keep running on the default trigger.
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running on the default trigger.
     """
-    validated = validate_requests(stream, model_vocabularies(models))
-    scores, rejects = score_validated(validated, models)
-    started = []
-    for frame, out, name in ((scores, paths.scores, "scores"), (rejects, paths.rejects, "rejects")):
-        writer = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{paths.checkpoint}/{name}")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        started.append(writer.start(out))
-    return ScoringStreams(tuple(started))
+    vocabularies = model_vocabularies(models)
+
+    def write(batch: DataFrame, number: int) -> None:
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        validated = validate_requests(batch, vocabularies)
+        write_scored(validated, models, f"{paths.scores}/{name}", f"{paths.rejects}/{name}")
+        note = batch.sparkSession.createDataFrame([(number, name)], NOTE_SCHEMA)
+        note.coalesce(1).write.mode("append").parquet(paths.finished)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Everything the stream has committed so far: scores and rejects together.
+    """Everything the stream has finished so far: scores and rejects together.
 
-    A sink that has not started yet counts as empty; files that cannot be read are an error.
+    A stream that has not finished a batch counts as empty; files that cannot be read are an error.
     """
-    out = spark.createDataFrame([], RESULT_SCHEMA)
-    for folder in (paths.scores, paths.rejects):
-        if path_exists(spark, folder):
-            out = out.unionByName(spark.read.schema(RESULT_SCHEMA).parquet(folder))
-    return out
+    if not path_exists(spark, paths.finished):
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    notes = spark.read.schema(NOTE_SCHEMA).parquet(paths.finished)
+    names = [r["name"] for r in notes.groupBy("batch").agg(F.min("name").alias("name")).collect()]
+    folders = [f"{root}/{name}" for root in (paths.scores, paths.rejects) for name in names]
+    return spark.read.schema(RESULT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], RESULT_SCHEMA)

@@ -13,7 +13,7 @@ from tabfit.functions import is_integer_text
 from tabfit.operators.models import stored_model
 from tabfit.plans import requests
 from tabfit.sources.csv import write_csv
-from tabfit.streaming.requests import StreamPaths, read_scored, request_stream
+from tabfit.streaming.requests import NOTE_SCHEMA, RESULT_SCHEMA, StreamPaths, read_scored, request_stream
 
 
 def test_request_stream_reads_a_single_file_by_uri(spark, small_dir, tmp_path):
@@ -27,8 +27,12 @@ def test_request_stream_reads_a_single_file_by_uri(spark, small_dir, tmp_path):
 def test_damaged_scores_are_an_error(spark, tmp_path):
     paths = StreamPaths.under(str(tmp_path))
     assert read_scored(spark, paths).count() == 0
-    folder = pathlib.Path(paths.scores)
-    folder.mkdir()
+    spark.createDataFrame([(0, "first")], NOTE_SCHEMA).write.parquet(paths.finished)
+    spark.createDataFrame([], RESULT_SCHEMA).write.parquet(f"{paths.rejects}/first")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_scored(spark, paths).collect()
+    folder = pathlib.Path(paths.scores) / "first"
+    folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception, match="part-0"):
         read_scored(spark, paths).collect()

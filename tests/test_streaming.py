@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tabfit.plans import requests
 from tabfit.sources.tables import read_table
 from tabfit.streaming.requests import StreamPaths, read_scored, request_stream, start_scoring
@@ -30,14 +33,14 @@ def test_restart_resumes_without_loss_or_repeats(spark, small_dir, tmp_path):
 
     parts[0].write.parquet(str(incoming / "a"))
     first = start_scoring(request_stream(spark, str(incoming / "*")), models, paths)
-    first.await_termination()
+    first.awaitTermination()
     after_first = read_scored(spark, paths).count()
     assert after_first == parts[0].count()
 
     parts[1].write.parquet(str(incoming / "b"))
     parts[2].write.parquet(str(incoming / "c"))
     second = start_scoring(request_stream(spark, str(incoming / "*")), models, paths)
-    second.await_termination()
+    second.awaitTermination()
 
     out = read_scored(spark, paths)
     assert out.count() == source.count()
@@ -51,9 +54,37 @@ def test_bounded_batches_cover_every_file(spark, small_dir, tmp_path):
     for i, part in enumerate(source.randomSplit([1.0, 1.0, 1.0], seed=5)):
         part.coalesce(1).write.parquet(str(incoming / f"p{i}"))
     paths = StreamPaths.under(str(tmp_path / "stream"))
-    streams = start_scoring(
+    query = start_scoring(
         request_stream(spark, str(incoming / "*"), files_per_batch=1), requests.saved_models(spark, small_dir), paths
     )
-    streams.await_termination()
-    assert all(q.lastProgress is not None for q in streams.queries)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
     assert read_scored(spark, paths).count() == source.count()
+
+
+@pytest.mark.parametrize("broken", ["scores", "rejects", "finished"])
+def test_stop_within_a_batch_neither_loses_nor_repeats_rows(spark, small_dir, tmp_path, broken):
+    """The stream stops before or after one of a batch's writes, and is started again."""
+    batch = requests.score_requests_batch(spark, small_dir)
+    models = requests.saved_models(spark, small_dir)
+    paths = StreamPaths.under((tmp_path / "stream").as_uri())
+    start = lambda: start_scoring(request_stream(spark, f"file://{small_dir}/score_requests.parquet"), models, paths)
+    blocked = tmp_path / "stream" / broken
+    blocked.parent.mkdir()
+    blocked.write_text("a file where the folder belongs")
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    blocked.rename(tmp_path / "moved")
+    assert read_scored(spark, paths).count() == 0
+    start().awaitTermination()
+    assert _bag(read_scored(spark, paths)) == _bag(batch)
+
+
+def test_repeated_attempt_counts_once(spark, small_dir, tmp_path):
+    """A batch may be finished twice when the stream stops before its checkpoint notes it."""
+    models, source = requests.saved_models(spark, small_dir), f"{small_dir}/score_requests.parquet"
+    paths = StreamPaths.under(str(tmp_path / "stream"))
+    for checkpoint in ("one", "two"):
+        again = StreamPaths(paths.scores, paths.rejects, paths.finished, str(tmp_path / checkpoint))
+        start_scoring(request_stream(spark, source), models, again).awaitTermination()
+    assert read_scored(spark, paths).count() == read_table(spark, small_dir, "score_requests").count()
