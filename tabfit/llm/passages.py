@@ -25,6 +25,8 @@ HASHES = tuple(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659F
 STEP = 2048
 SLACK = 16
 PURE = 0.999
+# A signature on more than one in so many rows is frequent; so there are fewer than this.
+FREQUENT = 2000
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -159,8 +161,23 @@ def repeated_passages(
             yield out[(out["id"] != out["of"]) & (out["high"] - out["low"] >= least * similar)]
 
     signed = texts.mapInPandas(sign, "signature long, id long, centre int, low int, high int")
-    links = signed.repartition("signature").sortWithinPartitions("signature", "id", "centre")
+    signed = scratch.save(signed, "signatures")
+    often = signed.groupBy("signature").count().where(F.col("count") > signed.count() / FREQUENT)
+    often = F.broadcast(scratch.save(often.select("signature"), "frequent"))
+    links = signed.join(often, "signature", "left_anti").repartition("signature")
+    links = links.sortWithinPartitions("signature", "id", "centre")
     links = links.mapInPandas(link, "id long, of long, shift int, low int, high int")
+    # Rows of a frequent signature stay where they are and meet its first row there.
+    first = signed.join(often, "signature").groupBy("signature").agg(F.min(F.struct("id", "centre", "low", "high")).alias("first"))
+    shift = F.col("centre") - F.col("first.centre")
+    frequent = signed.join(F.broadcast(first), "signature").select(
+        "id",
+        F.col("first.id").alias("of"),
+        shift.alias("shift"),
+        F.greatest("low", F.col("first.low") + shift).alias("low"),
+        F.least("high", F.col("first.high") + shift).alias("high"),
+    )
+    links = links.union(frequent.where((F.col("id") != F.col("of")) & (F.col("high") - F.col("low") >= least * similar)))
     # One range for neighbouring links between two documents.
     about, part = F.floor(F.col("shift") / 64).alias("about"), F.floor(F.col("low") / STEP).alias("part")
     ranges = links.groupBy("id", "of", about, part)
@@ -171,6 +188,7 @@ def repeated_passages(
         F.max(F.col("high") - F.col("shift")).alias("of_high"),
     )
     ranges = scratch.save(ranges.drop("about", "part"), "ranges")
+    scratch.drop("signatures")
     pair = F.struct("id", "of", "low", "high", "of_low", "of_high").alias("pair")
     wanted = ranges.select(F.col("id").alias("in"), "low", "high", pair, F.lit(True).alias("copy")).union(
         ranges.select("of", F.greatest(F.lit(0), F.col("of_low") - SLACK), F.col("of_high") + SLACK, pair, F.lit(False))
