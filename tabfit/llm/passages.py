@@ -23,8 +23,6 @@ from tabfit.llm.simhash import LOWER
 
 HASHES = tuple(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64))
 STEP = 2048
-SLACK = 16
-PURE = 0.999
 # A signature on more than one in so many rows is frequent; so there are fewer than this.
 FREQUENT = 2000
 
@@ -71,40 +69,71 @@ def signatures(values: np.ndarray, least: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def best_range(shared: np.ndarray, share: float) -> tuple[int, int]:
-    """The range with the best score, in which enough is shared: a missing
-    element costs what several shared ones add, in the ratio of ``share``."""
-    total = np.concatenate([[0.0], np.cumsum(np.where(shared, 1 - share, -share))])
-    end = int((total - np.minimum.accumulate(total)).argmax())
-    return int(total[: end + 1].argmin()), end
+def matches(a: np.ndarray, b: np.ndarray, shift: int) -> np.ndarray:
+    """For each value of ``a`` its place in ``b``, or -1; of several, one near ``place - shift``."""
+    known, rank = np.unique(b, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, a), len(known) - 1)
+    width = len(a) + len(b) + abs(shift) + 1
+    places = np.sort(rank * width + np.arange(len(b)))
+    wanted = np.clip(np.arange(len(a)) - shift, 0, len(b) - 1)
+    after = np.minimum(np.searchsorted(places, at * width + wanted), len(places) - 1)
+    before = np.maximum(after - 1, 0)
+    far = [np.where(places[x] // width == at, abs(places[x] % width - wanted), width) for x in (before, after)]
+    return np.where(known[at] == a, places[np.where(far[0] < far[1], before, after)] % width, -1)
 
 
-def common_parts(a: np.ndarray, b: np.ndarray, least: int, similar: float) -> list[tuple[int, int, int, int, float]]:
-    """Parts of ``a`` whose shingles mostly occur together in ``b``.
+def widened(low: int, high: int, least: int, size: int) -> tuple[int, int]:
+    """The range with ``least`` or more places, if there are as many."""
+    high = min(size, max(high, low + least))
+    return max(0, min(low, high - least)), high
 
-    Rows of low, high, low and high in ``b``, and Jaccard similarity.  What
-    lies on either side of a part is searched again, and so is a part that is
-    not similar enough, for a purer part of it.
+
+def common_parts(
+    a: np.ndarray, b: np.ndarray, least: int, similar: float, shift: int = 0
+) -> list[tuple[int, int, int, int, float]]:
+    """Parts of ``a`` that are similar to a part of ``b``, both of ``least`` or more shingles.
+
+    Rows of low, high, low and high in ``b``, and Jaccard similarity.  Parts
+    begin and end with runs of shared shingles, as a part cut inside a run is
+    less similar.  Every two runs are tried as the ends of a part, and of those
+    that are similar enough the one that gains most shared shingles for its
+    others is taken.  What lies on either side of it is searched again.
+    ``shift`` is about how much later a shingle stands in ``a`` than in ``b``.
     """
-    shared = np.isin(a, b)
-    # Two ranges of one length with this share in common have the least similarity.
-    found, work = [], [(0, len(a), 2 * similar / (1 + similar))]
+    if min(len(a), len(b)) < least:
+        return []
+    place = matches(a, b, shift)
+    shared = place >= 0
+    joined = shared[1:] & shared[:-1] & (np.diff(place) == 1)
+    begins = np.flatnonzero(shared & ~np.concatenate([[False], joined]))
+    ends = np.flatnonzero(shared & ~np.concatenate([joined, [False]])) + 1
+    before = np.concatenate([[0], np.cumsum(shared)])
+    found, work = [], [(0, len(begins))]
     while work:
-        low, high, share = work.pop()
-        if shared[low:high].sum() < least * similar:
-            continue
-        begin, end = (low + x for x in best_range(shared[low:high], share))
-        if end - begin < least:
+        first, last = work.pop()
+        low, high = begins[first:last], ends[first:last]
+        if last == first or before[high[-1]] - before[low[0]] < least * similar:
             continue
-        of_begin, of_end = best_range(np.isin(b, a[begin:end]), share)
-        one, other = np.unique(a[begin:end]), np.unique(b[of_begin:of_end])
-        both = len(np.intersect1d(one, other))
-        score = both / (len(one) + len(other) - both)
-        if score >= similar:
-            found.append((begin, end, of_begin, of_end, score))
-        elif share < PURE:
-            work.append((begin, end, (1 + share) / 2))
-        work += [(low, begin, share), (end, high, share)]
+        # Row i, column j: from run i to run j.
+        both = before[high] - before[low][:, None]
+        upper = np.tri(len(low), dtype=bool).T
+        of_low = np.minimum.accumulate(np.where(upper, place[low], len(b)), axis=1)
+        of_high = np.maximum.accumulate(np.where(upper, place[high - 1] + 1, 0), axis=1)
+        sizes = np.maximum(high - low[:, None], least) + np.maximum(of_high - of_low, least)
+        gain = np.where(upper & (both >= similar * (sizes - both)), 2 * both - sizes / 2, -np.inf)
+        for at in np.argsort(-gain, axis=None, kind="stable"):
+            i, j = divmod(int(at), len(low))
+            if gain[i, j] == -np.inf:
+                break
+            begin, end = widened(int(low[i]), int(high[j]), least, len(a))
+            of_begin, of_end = widened(int(of_low[i, j]), int(of_high[i, j]), least, len(b))
+            one, other = np.unique(a[begin:end]), np.unique(b[of_begin:of_end])
+            shares = len(np.intersect1d(one, other, assume_unique=True))
+            score = shares / (len(one) + len(other) - shares)
+            if score >= similar:
+                found.append((begin, end, of_begin, of_end, score))
+                work += [(first, first + i), (first + j + 1, last)]
+                break
     return found
 
 
@@ -190,8 +219,11 @@ def repeated_passages(
     ranges = scratch.save(ranges.drop("about", "part"), "ranges")
     scratch.drop("signatures")
     pair = F.struct("id", "of", "low", "high", "of_low", "of_high").alias("pair")
-    wanted = ranges.select(F.col("id").alias("in"), "low", "high", pair, F.lit(True).alias("copy")).union(
-        ranges.select("of", F.greatest(F.lit(0), F.col("of_low") - SLACK), F.col("of_high") + SLACK, pair, F.lit(False))
+    # Added or missing words move the ends of a similar passage by no more than this.
+    slack = F.ceil((F.col("high") - F.col("low")) * (1 / similar - 1)).cast("int")
+    reach = lambda low, high: (F.greatest(F.lit(0), F.col(low) - slack).alias("low"), (F.col(high) + slack).alias("high"))
+    wanted = ranges.select(F.col("id").alias("in"), *reach("low", "high"), pair, F.lit(True).alias("copy")).union(
+        ranges.select("of", *reach("of_low", "of_high"), pair, F.lit(False))
     )
     wanted = wanted.groupBy("in").agg(F.collect_list(F.struct("low", "high", "copy", "pair")).alias("wanted"))
 
@@ -213,8 +245,9 @@ def repeated_passages(
             rows = []
             for row in batch.itertuples(index=False):
                 a, b = np.frombuffer(row.a["values"], np.uint64), np.frombuffer(row.b["values"], np.uint64)
-                for low, high, of_low, of_high, score in common_parts(a, b, least, similar):
-                    at, of_at = row.a["at"], row.b["at"]
+                at, of_at = row.a["at"], row.b["at"]
+                shift = row.low - row.of_low - at + of_at
+                for low, high, of_low, of_high, score in common_parts(a, b, least, similar, shift):
                     end, of_end = high + shingle - 1, of_high + shingle - 1
                     rows.append((row.id, at + low, at + end, row.of, of_at + of_low, of_at + of_end, score))
             yield pd.DataFrame(rows, columns=["id", "start", "end", "of", "of_start", "of_end", "similarity"])
@@ -224,7 +257,7 @@ def repeated_passages(
     parts = parts.mapInPandas(read, f"{ids}, copy boolean, at int, values binary")
     side = lambda copy: F.max(F.when(F.col("copy") == copy, F.struct("at", "values")))
     pairs = parts.groupBy("id", "of", "low", "high", "of_low", "of_high").agg(side(True).alias("a"), side(False).alias("b"))
-    found = pairs.where("a is not null and b is not null").select("id", "of", "a", "b").mapInPandas(
+    found = pairs.where("a is not null and b is not null").select("id", "of", "low", "of_low", "a", "b").mapInPandas(
         compare, "id long, start int, end int, of long, of_start int, of_end int, similarity double"
     )
     return found.distinct().withColumnRenamed("id", key)
