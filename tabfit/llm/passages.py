@@ -2,7 +2,7 @@
 
 Under one hash function, the subsequences of a text fall into compact windows:
 each has the same smallest shingle, and the windows are the nodes of the
-text's Cartesian tree.  Where the windows of two functions overlap, all
+text's Cartesian tree.  Where the windows of a pair of functions overlap, all
 subsequences share both minima, and documents with such a pair in common are
 compared in full around it.
 """
@@ -10,6 +10,7 @@ compared in full around it.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tabfit.llm.scratch import Scratch
 from tabfit.llm.simhash import LOWER
 
-HASHES = tuple(np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64))
+MIX, MIX_KEY = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 STEP = 2048
 # A signature on more than one in so many rows is frequent; so there are fewer than this.
 FREQUENT = 2000
@@ -33,7 +34,7 @@ def shingles(text: str, words: int) -> np.ndarray:
     each = np.array([digest(w) for w in text.encode().translate(LOWER).split()], np.uint64)
     out = np.zeros(max(0, len(each) - words + 1), np.uint64)
     for i in range(words):
-        out = (out ^ each[i : i + len(out)]) * HASHES[0]
+        out = (out ^ each[i : i + len(out)]) * MIX
         out ^= out >> np.uint64(31)
     return out
 
@@ -50,21 +51,31 @@ def compact_windows(values: np.ndarray, least: int) -> np.ndarray:
     return np.array(found, np.int64).reshape(-1, 3)
 
 
-def signatures(values: np.ndarray, least: int) -> np.ndarray:
-    """Rows ``signature, centre, low, high`` for each overlap of two functions' compact windows.
+def function_pairs(similar: float, recall: float) -> int:
+    """How many pairs of hash functions find this share of the passages that are just similar enough.
+
+    Two passages have the same minimum under a function with a probability of
+    their similarity, and share a signature if a pair agrees in both minima.
+    """
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similar**2))) if similar < 1 else 1
+
+
+def signatures(values: np.ndarray, least: int, pairs: int) -> np.ndarray:
+    """Rows ``signature, centre, low, high`` for each overlap of compact windows of a pair's two functions.
 
     The overlap holds both centres and at least ``least`` shingles.
     """
+    factors = [np.uint64(xxhash.xxh3_64_intdigest(str(i)) | 1) for i in range(2 * pairs)]
     out = [np.empty((0, 4), np.int64)]
     for base in range(0, max(1, len(values) - least + 1), STEP):
         part = values[base : base + STEP + least - 1]
-        mixed = [(v := part * h) ^ (v >> np.uint64(32)) for h in HASHES]
+        mixed = [(v := part * h) ^ (v >> np.uint64(32)) for h in factors]
         windows = [compact_windows(v, least) for v in mixed]
-        for (i, a), (j, b) in itertools.combinations(enumerate(windows), 2):
+        for i, (a, b) in enumerate(itertools.batched(windows, 2)):
             low, high = np.maximum.outer(a[:, 0], b[:, 0]), np.minimum.outer(a[:, 2], b[:, 2])
             first, last = np.minimum.outer(a[:, 1], b[:, 1]), np.maximum.outer(a[:, 1], b[:, 1])
             x, y = np.nonzero((high - low >= least) & (low <= first) & (last < high))
-            key = (mixed[i][a[x, 1]] * HASHES[2]) ^ (mixed[j][b[y, 1]] + np.uint64(i + 3 * j))
+            key = (mixed[2 * i][a[x, 1]] * MIX_KEY) ^ (mixed[2 * i + 1][b[y, 1]] + np.uint64(i))
             out.append(np.stack([key.view(np.int64), a[x, 1] + base, low[x, y] + base, high[x, y] + base], axis=1))
     return np.concatenate(out)
 
@@ -138,7 +149,13 @@ def common_parts(
 
 
 def repeated_passages(
-    docs: DataFrame, words: int = 50, shingle: int = 5, similar: float = 0.8, text: str = "text", key: str = "doc_id"
+    docs: DataFrame,
+    words: int = 50,
+    shingle: int = 5,
+    similar: float = 0.8,
+    recall: float = 0.99,
+    text: str = "text",
+    key: str = "doc_id",
 ) -> DataFrame:
     """Passages of ``words`` or more words that nearly repeat one in an earlier document.
 
@@ -146,13 +163,14 @@ def repeated_passages(
     document that holds the first such passage), ``of_start``, ``of_end`` and
     ``similarity`` (Jaccard, of the passages' word shingles).  All documents
     that share a signature are linked to the first of them, so a passage with
-    very many copies gives one row per copy.
+    very many copies gives one row per copy.  Two passages that are just
+    ``similar`` share a signature with a probability of ``recall`` or more.
 
     Words are lower-cased (A to Z) and cut at ASCII white space.  Null, empty
     and shorter texts have no passages, nor do rows without key.  Rows that
     share a key are read as one document and not compared with each other.
     """
-    least = words - shingle + 1
+    least, pairs_of = words - shingle + 1, function_pairs(similar, recall)
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(text).alias("text")
@@ -161,7 +179,7 @@ def repeated_passages(
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = [signatures(shingles(t, shingle), least) for t in batch["text"].iloc[at : at + 500]]
+                rows = [signatures(shingles(t, shingle), least, pairs_of) for t in batch["text"].iloc[at : at + 500]]
                 out = pd.DataFrame(np.concatenate(rows), columns=["signature", "centre", "low", "high"])
                 out.insert(1, "id", np.repeat(batch["id"].to_numpy()[at : at + 500], [len(r) for r in rows]))
                 yield out.astype({"centre": np.int32, "low": np.int32, "high": np.int32})
