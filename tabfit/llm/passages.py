@@ -24,6 +24,7 @@ from tabfit.llm.simhash import LOWER
 
 MIX, MIX_KEY = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 STEP = 2048
+ROUND = 64
 # A signature on more than one in so many rows is frequent; so there are fewer than this.
 FREQUENT = 2000
 
@@ -236,23 +237,27 @@ def repeated_passages(
     )
     ranges = scratch.save(ranges.drop("about", "part"), "ranges")
     scratch.drop("signatures")
-    pair = F.struct("id", "of", "low", "high", "of_low", "of_high").alias("pair")
     # Added or missing words move the ends of a similar passage by no more than this.
     slack = F.ceil((F.col("high") - F.col("low")) * (1 / similar - 1)).cast("int")
-    reach = lambda low, high: (F.greatest(F.lit(0), F.col(low) - slack).alias("low"), (F.col(high) + slack).alias("high"))
-    wanted = ranges.select(F.col("id").alias("in"), *reach("low", "high"), pair, F.lit(True).alias("copy")).union(
-        ranges.select("of", *reach("of_low", "of_high"), pair, F.lit(False))
+    # Ends in the first document are rounded outwards, so that all copies ask for a few ranges of it.
+    ranges = ranges.select(
+        "id",
+        "of",
+        (F.col("low") - F.col("of_low")).alias("shift"),
+        F.greatest(F.lit(0), F.col("low") - slack).alias("low"),
+        (F.col("high") + slack).alias("high"),
+        (F.floor(F.greatest(F.lit(0), F.col("of_low") - slack) / ROUND) * ROUND).cast("int").alias("of_low"),
+        (F.ceil((F.col("of_high") + slack) / ROUND) * ROUND).cast("int").alias("of_high"),
     )
-    wanted = wanted.groupBy("in").agg(F.collect_list(F.struct("low", "high", "copy", "pair")).alias("wanted"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["id", "of", "low", "high", "of_low", "of_high", "copy", "at", "values"]
+        names = ["id", "of", "shift", "low", "high", "of_low", "of_high", "values"]
         for batch in batches:
             rows = []
             for t, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 values = shingles(t, shingle)
                 for w in wanted:
-                    rows.append((*w["pair"].values(), w["copy"], w["low"], values[w["low"] : w["high"]].tobytes()))
+                    rows.append((*w.values(), values[w["low"] : w["high"]].tobytes()))
                     if len(rows) == 2000:
                         yield pd.DataFrame(rows, columns=names)
                         rows = []
@@ -262,20 +267,37 @@ def repeated_passages(
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                a, b = np.frombuffer(row.a["values"], np.uint64), np.frombuffer(row.b["values"], np.uint64)
-                at, of_at = row.a["at"], row.b["at"]
-                shift = row.low - row.of_low - at + of_at
-                for low, high, of_low, of_high, score in common_parts(a, b, least, similar, shift):
+                a, b = np.frombuffer(row.values, np.uint64), np.frombuffer(row.of_values, np.uint64)
+                at, of_at = row.low, row.of_low
+                for low, high, of_low, of_high, score in common_parts(a, b, least, similar, row.shift - at + of_at):
                     end, of_end = high + shingle - 1, of_high + shingle - 1
                     rows.append((row.id, at + low, at + end, row.of, of_at + of_low, of_at + of_end, score))
             yield pd.DataFrame(rows, columns=["id", "start", "end", "of", "of_start", "of_end", "similarity"])
 
-    ids = "id long, of long, low int, high int, of_low int, of_high int"
-    parts = texts.join(wanted, F.col("id") == F.col("in")).select("text", "wanted")
-    parts = parts.mapInPandas(read, f"{ids}, copy boolean, at int, values binary")
-    side = lambda copy: F.max(F.when(F.col("copy") == copy, F.struct("at", "values")))
-    pairs = parts.groupBy("id", "of", "low", "high", "of_low", "of_high").agg(side(True).alias("a"), side(False).alias("b"))
-    found = pairs.where("a is not null and b is not null").select("id", "of", "low", "of_low", "a", "b").mapInPandas(
+    def parts(wanted: DataFrame) -> DataFrame:
+        """The shingles of each range, in one reading of a text."""
+        fields = ["id", "of", "shift", "low", "high", "of_low", "of_high"]
+        wanted = wanted.groupBy(F.col("id").alias("in")).agg(F.collect_list(F.struct(fields)).alias("wanted"))
+        kind = "id long, of long, shift int, low int, high int, of_low int, of_high int, values binary"
+        return texts.join(wanted, F.col("id") == F.col("in")).select("text", "wanted").mapInPandas(read, kind)
+
+    place = ["of", "of_low", "of_high"]
+    none = F.lit(0)
+    asked = scratch.save(ranges.groupBy(place).count(), "asked")
+    firsts = parts(
+        asked.select(
+            F.col("of").alias("id"), none.alias("of"), none.alias("shift"), F.col("of_low").alias("low"),
+            F.col("of_high").alias("high"), none.alias("of_low"), none.alias("of_high"),
+        )
+    )
+    firsts = firsts.groupBy(F.col("id").alias("of"), F.col("low").alias("of_low"), F.col("high").alias("of_high"))
+    firsts = scratch.save(firsts.agg(F.max("values").alias("of_values")), "firsts")
+    # Copies of a frequent passage stay where they are and meet the first one there.
+    often = F.broadcast(asked.where(F.col("count") > ranges.count() / FREQUENT).select(place))
+    copies = scratch.save(parts(ranges), "copies")
+    pairs = copies.join(often, place, "left_anti").join(firsts.join(often, place, "left_anti").hint("merge"), place)
+    pairs = pairs.unionByName(copies.join(F.broadcast(firsts.join(often, place)), place))
+    found = pairs.select("id", "of", "shift", "low", "of_low", "values", "of_values").mapInPandas(
         compare, "id long, start int, end int, of long, of_start int, of_end int, similarity double"
     )
     return found.distinct().withColumnRenamed("id", key)
