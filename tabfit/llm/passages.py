@@ -9,6 +9,7 @@ compared in full around it.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.llm.scratch import Scratch
@@ -149,6 +150,63 @@ def common_parts(
     return found
 
 
+def with_firsts(rows: DataFrame, most: int, scratch: Scratch, turn: int) -> DataFrame:
+    """Rows of signatures that several documents share, with the first ``most`` rows of the signature."""
+    row = F.struct("id", "centre", "low", "high")
+    groups = rows.groupBy("signature").agg(F.min(row).alias("first"), F.max("id").alias("last"), F.count("*").alias("size"))
+    groups = groups.where("first.id < last")
+    if most == 1:
+        groups = groups.select("signature", "size", F.array("first").alias("firsts"))
+    else:
+        order = Window.partitionBy("signature").orderBy("id", "centre", "low", "high")
+        firsts = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+        firsts = firsts.groupBy("signature").agg(F.array_sort(F.collect_list(row)).alias("firsts"))
+        groups = groups.select("signature", "size").join(firsts, "signature")
+    groups = scratch.save(groups, f"groups{turn}")
+    # Rows of a frequent signature stay where they are and meet its first rows there.
+    often = F.col("size") > rows.count() / FREQUENT
+    frequent = F.broadcast(groups.where(often))
+    rare = rows.join(frequent.select("signature"), "signature", "left_anti").join(groups.where(~often).hint("merge"), "signature")
+    met = rare.unionByName(rows.join(frequent, "signature"))
+    return met.drop("size").withColumn("is_first", row <= F.element_at("firsts", -1))
+
+
+def ranges_to_compare(met: DataFrame, least: int, similar: float) -> DataFrame:
+    """Ranges of documents and of earlier ones in which a similar passage can lie.
+
+    Ends in the earlier document are rounded outwards, so that all copies of a
+    passage ask for a few ranges of it, however many they are.
+    """
+    links = met.select("id", "centre", "low", "high", F.explode("firsts").alias("first")).where("first.id < id")
+    shift = F.col("centre") - F.col("first.centre")
+    links = links.select(
+        "id",
+        F.col("first.id").alias("of"),
+        shift.alias("shift"),
+        F.greatest("low", F.col("first.low") + shift).alias("low"),
+        F.least("high", F.col("first.high") + shift).alias("high"),
+    ).where(F.col("high") - F.col("low") >= least * similar)
+    # One range for neighbouring links between two documents.
+    about, part = F.floor(F.col("shift") / 64).alias("about"), F.floor(F.col("low") / STEP).alias("part")
+    ranges = links.groupBy("id", "of", about, part).agg(
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.min(F.col("low") - F.col("shift")).alias("of_low"),
+        F.max(F.col("high") - F.col("shift")).alias("of_high"),
+    )
+    # Added or missing words move the ends of a similar passage by no more than this.
+    slack = F.ceil((F.col("high") - F.col("low")) * (1 / similar - 1)).cast("int")
+    return ranges.select(
+        "id",
+        "of",
+        (F.col("low") - F.col("of_low")).alias("shift"),
+        F.greatest(F.lit(0), F.col("low") - slack).alias("low"),
+        (F.col("high") + slack).alias("high"),
+        (F.floor(F.greatest(F.lit(0), F.col("of_low") - slack) / ROUND) * ROUND).cast("int").alias("of_low"),
+        (F.ceil((F.col("of_high") + slack) / ROUND) * ROUND).cast("int").alias("of_high"),
+    )
+
+
 def repeated_passages(
     docs: DataFrame,
     words: int = 50,
@@ -162,9 +220,10 @@ def repeated_passages(
 
     Returns the key, ``start`` and ``end`` (in words), ``of`` (the key of the
     document that holds the first such passage), ``of_start``, ``of_end`` and
-    ``similarity`` (Jaccard, of the passages' word shingles).  All documents
-    that share a signature are linked to the first of them, so a passage with
-    very many copies gives one row per copy.  Two passages that are just
+    ``similarity`` (Jaccard, of the passages' word shingles).  Documents
+    that share a signature are compared with the first of them, and those that
+    are not similar to it with the first of the rest, until each is similar to
+    one or has met all that remain.  Two passages that are just
     ``similar`` share a signature with a probability of ``recall`` or more.
 
     Words are lower-cased (A to Z) and cut at ASCII white space.  Null, empty
@@ -185,71 +244,6 @@ def repeated_passages(
                 out.insert(1, "id", np.repeat(batch["id"].to_numpy()[at : at + 500], [len(r) for r in rows]))
                 yield out.astype({"centre": np.int32, "low": np.int32, "high": np.int32})
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come in order of signature; only the first row of a signature is remembered."""
-        last = None
-        for batch in batches:
-            rows = pd.concat([last, batch], ignore_index=True) if last is not None else batch
-            if rows.empty:
-                continue
-            value = rows["signature"].to_numpy()
-            new = np.concatenate([[True], value[1:] != value[:-1]])
-            first = rows.iloc[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
-            last = first.iloc[[-1]]
-            shift = rows["centre"].to_numpy() - first["centre"].to_numpy()
-            out = pd.DataFrame(
-                {
-                    "id": rows["id"],
-                    "of": first["id"].to_numpy(),
-                    "shift": shift,
-                    "low": np.maximum(rows["low"], first["low"].to_numpy() + shift),
-                    "high": np.minimum(rows["high"], first["high"].to_numpy() + shift),
-                }
-            )
-            yield out[(out["id"] != out["of"]) & (out["high"] - out["low"] >= least * similar)]
-
-    signed = texts.mapInPandas(sign, "signature long, id long, centre int, low int, high int")
-    signed = scratch.save(signed, "signatures")
-    often = signed.groupBy("signature").count().where(F.col("count") > signed.count() / FREQUENT)
-    often = F.broadcast(scratch.save(often.select("signature"), "frequent"))
-    links = signed.join(often, "signature", "left_anti").repartition("signature")
-    links = links.sortWithinPartitions("signature", "id", "centre")
-    links = links.mapInPandas(link, "id long, of long, shift int, low int, high int")
-    # Rows of a frequent signature stay where they are and meet its first row there.
-    first = signed.join(often, "signature").groupBy("signature").agg(F.min(F.struct("id", "centre", "low", "high")).alias("first"))
-    shift = F.col("centre") - F.col("first.centre")
-    frequent = signed.join(F.broadcast(first), "signature").select(
-        "id",
-        F.col("first.id").alias("of"),
-        shift.alias("shift"),
-        F.greatest("low", F.col("first.low") + shift).alias("low"),
-        F.least("high", F.col("first.high") + shift).alias("high"),
-    )
-    links = links.union(frequent.where((F.col("id") != F.col("of")) & (F.col("high") - F.col("low") >= least * similar)))
-    # One range for neighbouring links between two documents.
-    about, part = F.floor(F.col("shift") / 64).alias("about"), F.floor(F.col("low") / STEP).alias("part")
-    ranges = links.groupBy("id", "of", about, part)
-    ranges = ranges.agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.min(F.col("low") - F.col("shift")).alias("of_low"),
-        F.max(F.col("high") - F.col("shift")).alias("of_high"),
-    )
-    ranges = scratch.save(ranges.drop("about", "part"), "ranges")
-    scratch.drop("signatures")
-    # Added or missing words move the ends of a similar passage by no more than this.
-    slack = F.ceil((F.col("high") - F.col("low")) * (1 / similar - 1)).cast("int")
-    # Ends in the first document are rounded outwards, so that all copies ask for a few ranges of it.
-    ranges = ranges.select(
-        "id",
-        "of",
-        (F.col("low") - F.col("of_low")).alias("shift"),
-        F.greatest(F.lit(0), F.col("low") - slack).alias("low"),
-        (F.col("high") + slack).alias("high"),
-        (F.floor(F.greatest(F.lit(0), F.col("of_low") - slack) / ROUND) * ROUND).cast("int").alias("of_low"),
-        (F.ceil((F.col("of_high") + slack) / ROUND) * ROUND).cast("int").alias("of_high"),
-    )
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["id", "of", "shift", "low", "high", "of_low", "of_high", "values"]
         for batch in batches:
@@ -281,23 +275,39 @@ def repeated_passages(
         kind = "id long, of long, shift int, low int, high int, of_low int, of_high int, values binary"
         return texts.join(wanted, F.col("id") == F.col("in")).select("text", "wanted").mapInPandas(read, kind)
 
-    place = ["of", "of_low", "of_high"]
-    none = F.lit(0)
-    asked = scratch.save(ranges.groupBy(place).count(), "asked")
-    firsts = parts(
-        asked.select(
-            F.col("of").alias("id"), none.alias("of"), none.alias("shift"), F.col("of_low").alias("low"),
-            F.col("of_high").alias("high"), none.alias("of_low"), none.alias("of_high"),
+    def verified(ranges: DataFrame, turn: int) -> DataFrame:
+        place, none = ["of", "of_low", "of_high"], F.lit(0)
+        ranges = scratch.save(ranges, f"ranges{turn}")
+        asked = scratch.save(ranges.groupBy(place).count(), f"asked{turn}")
+        own = [F.col("of").alias("id"), none.alias("of"), none.alias("shift"), F.col("of_low").alias("low")]
+        firsts = parts(asked.select(*own, F.col("of_high").alias("high"), none.alias("of_low"), none.alias("of_high")))
+        firsts = firsts.groupBy(F.col("id").alias("of"), F.col("low").alias("of_low"), F.col("high").alias("of_high"))
+        firsts = scratch.save(firsts.agg(F.max("values").alias("of_values")), f"firsts{turn}")
+        # Copies of a frequent passage stay where they are and meet the first one there.
+        often = F.broadcast(asked.where(F.col("count") > ranges.count() / FREQUENT).select(place))
+        copies = scratch.save(parts(ranges), f"copies{turn}")
+        pairs = copies.join(often, place, "left_anti").join(firsts.join(often, place, "left_anti").hint("merge"), place)
+        pairs = pairs.unionByName(copies.join(F.broadcast(firsts.join(often, place)), place))
+        found = pairs.select("id", "of", "shift", "low", "of_low", "values", "of_values").mapInPandas(
+            compare, "id long, start int, end int, of long, of_start int, of_end int, similarity double"
         )
-    )
-    firsts = firsts.groupBy(F.col("id").alias("of"), F.col("low").alias("of_low"), F.col("high").alias("of_high"))
-    firsts = scratch.save(firsts.agg(F.max("values").alias("of_values")), "firsts")
-    # Copies of a frequent passage stay where they are and meet the first one there.
-    often = F.broadcast(asked.where(F.col("count") > ranges.count() / FREQUENT).select(place))
-    copies = scratch.save(parts(ranges), "copies")
-    pairs = copies.join(often, place, "left_anti").join(firsts.join(often, place, "left_anti").hint("merge"), place)
-    pairs = pairs.unionByName(copies.join(F.broadcast(firsts.join(often, place)), place))
-    found = pairs.select("id", "of", "shift", "low", "of_low", "values", "of_values").mapInPandas(
-        compare, "id long, start int, end int, of long, of_start int, of_end int, similarity double"
-    )
-    return found.distinct().withColumnRenamed("id", key)
+        found = scratch.save(found.distinct(), f"found{turn}")
+        for name in ("ranges", "asked", "firsts", "copies"):
+            scratch.drop(f"{name}{turn}")
+        return found
+
+    rows = texts.mapInPandas(sign, "signature long, id long, centre int, low int, high int")
+    rows = scratch.save(rows, "rows0")
+    found = []
+    # Rows that are not similar to the first ones of their signature meet the first of the rest, twice as many each time.
+    while not found or not rows.isEmpty():
+        turn = len(found)
+        met = scratch.save(with_firsts(rows, 2**turn, scratch, turn), f"met{turn}")
+        scratch.drop(f"rows{turn}")
+        found.append(verified(ranges_to_compare(met, least, similar), turn))
+        hit = found[-1].select(F.col("id").alias("in"), "of", "start", (F.col("end") - shingle + 1).alias("stop"))
+        same = (F.col("id") == F.col("in")) & F.array_contains("firsts.id", F.col("of"))
+        rest = met.where(~F.col("is_first")).join(hit, same & F.col("centre").between(F.col("start"), F.col("stop") - 1), "left_anti")
+        rows = scratch.save(rest.select("signature", "id", "centre", "low", "high"), f"rows{turn + 1}")
+        scratch.drop(f"met{turn}")
+    return functools.reduce(DataFrame.union, found).distinct().withColumnRenamed("id", key)
