@@ -41,7 +41,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     environment variable TOKENIZER_DIR.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(table(spark, data_dir, "documents"), tokenizer).drop("ids")
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer, with_ids=False)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

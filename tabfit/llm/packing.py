@@ -13,7 +13,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tabfit.llm.scratch import Scratch
 
 WORD_END = "</w>"
 CACHED_WORDS = 600_000
-DOCS_AT_ONCE = 500
+BYTES_AT_ONCE = 2**23
 
 
 class WordEncoder:
@@ -57,24 +58,39 @@ class WordEncoder:
         rest = [w for w in words if w not in self.known]
         self.known.update(zip(rest, self._ids(rest), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.ends.any():
-            return self._ids(texts)
+    def _remember(self, distinct: list[str]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in set(itertools.chain.from_iterable(split)) if w not in self.known]
-        if new:
-            # A full stop or comma after letters is a word of its own to the tokenizer,
-            # unless lower case adds a mark to the last letter.
-            cores = {w: w.rstrip(".,") for w in new}
-            tailed = {w: c for w, c in cores.items() if c != w and c.lower().isalpha()}
-            parts = {w for w in new if w not in tailed} | set(tailed.values()) | {w[len(c):] for w, c in tailed.items()}
-            self._learn([w for w in parts if w not in self.known])
-            for w, c in tailed.items():
-                self.known[w] = self.known[c] + self.known[w[len(c):]]
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        new = [w for w in distinct if w not in self.known]
+        # A full stop or comma after letters is a word of its own to the tokenizer,
+        # unless lower case adds a mark to the last letter.
+        cores = {w: w.rstrip(".,") for w in new}
+        tailed = {w: c for w, c in cores.items() if c != w and c.lower().isalpha()}
+        parts = {w for w in new if w not in tailed} | set(tailed.values()) | {w[len(c):] for w, c in tailed.items()}
+        self._learn([w for w in parts if w not in self.known])
+        for w, c in tailed.items():
+            self.known[w] = self.known[c] + self.known[w[len(c):]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (none null), end to end, and how many each text has."""
+        wide = self.kind.itemsize
+        if not self.ends.any():
+            rows = self._ids(texts.to_pylist())
+            return np.frombuffer(b"".join(rows), self.kind), np.array([len(r) for r in rows], np.int64) // wide
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._remember(distinct)
+        rows = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, rows), np.int32, len(rows)) // wide
+        codes = coded.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.cumsum(counts, dtype=np.int32)
+        # Where each id of each word lies among the ids of the distinct words.
+        at = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[codes] - ends + counts, counts)
+        at += np.arange(len(at), dtype=np.int32)
+        text_ends = ends[np.cumsum(words.value_lengths().to_numpy()) - 1]
+        return np.frombuffer(b"".join(rows), self.kind)[at], np.diff(text_ends, prepend=0).astype(np.int64)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -87,11 +103,27 @@ def _encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
-def small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in batches that stay small when every text is unpacked."""
+def small(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold few bytes of ``column``, or one row."""
     for batch in batches:
-        for at in range(0, len(batch), DOCS_AT_ONCE):
-            yield batch.iloc[at : at + DOCS_AT_ONCE]
+        block = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in itertools.pairwise(cuts) if b > a)
+
+
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values holding the next ``counts`` items of ``values`` each."""
+    offsets = np.concatenate([[0], np.cumsum(counts) * values.itemsize]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def unpacked(column: pa.Array, kind: np.dtype | str) -> np.ndarray:
+    """All items of a column of packed values, end to end."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return np.frombuffer(data[offsets[0] : offsets[-1]] if data else b"", kind)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str) -> DataFrame:
@@ -101,18 +133,18 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str)
     partition), ``tokens`` and ``ids`` (packed little-endian, with ``end_id``).
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, begin = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], encoder.kind).tobytes()
-        for batch in small(batches):
-            ids = [x + end for x in encoder.encode(batch["text"].tolist())]
-            counts = np.array([len(x) for x in ids], np.int64) // encoder.kind.itemsize
+        for batch in small(batches, "text"):
+            ids, counts = encoder.encode(batch["text"])
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             ends = begin + np.cumsum(counts)
-            yield pd.DataFrame({"key": batch["key"], "part": part, "begin": ends - counts, "tokens": counts, "ids": ids})
-            begin = int(ends[-1]) if len(ends) else begin
+            columns = [batch["key"], pa.array(np.full(len(batch), part, np.int32)), pa.array(ends - counts), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays([*columns, packed(ids, counts)], ["key", "part", "begin", "tokens", "ids"])
+            begin = int(ends[-1])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(
+    return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(
         encode, f"key {kind}, part int, begin long, tokens long, ids binary"
     )
 
@@ -124,51 +156,51 @@ def pack(
     end_id: int = 2,
     text: str = "text",
     key: str = "doc_id",
+    with_ids: bool = True,
 ) -> DataFrame:
     """Cut the documents' token stream into sequences of ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file that every executor has.
     Returns one row per piece: the key, ``start`` (the document's tokens
-    before the piece), ``length``, ``ids`` (list of token ids), ``ids_crc32``
-    (of the ids as little-endian unsigned 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in that sequence.  All sequences but the
-    last are full.
+    before the piece), ``length``, ``ids_crc32`` (of the ids as little-endian
+    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset`` in
+    that sequence and, ``with_ids``, ``ids`` (list of token ids).  All
+    sequences but the last are full.
 
     Null and empty texts are one end token.  Null and repeated keys are
     ordinary keys.  An empty table gives no pieces.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     stream = scratch.save(tokenize(docs, tokenizer, end_id, text, key), "ids")
-    wide = _encoder(tokenizer).kind.itemsize
+    packed_kind = _encoder(tokenizer).kind
     ends = Window.orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition.
     parts = stream.groupBy(F.col("part").alias("in_part")).agg(F.sum("tokens").alias("total")).select(
         "in_part", F.coalesce(F.sum("total").over(ends), F.lit(0)).alias("base")
     )
     placed = stream.join(F.broadcast(parts), F.col("part") == F.col("in_part")).select(
-        "key", (F.col("base") + F.col("begin")).alias("at"), "ids"
+        "key", (F.col("base") + F.col("begin")).alias("at"), "tokens", "ids"
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small(batches):
-            rows = []
-            for k, at, packed in zip(batch.index, batch["at"].tolist(), batch["ids"], strict=True):
-                ids = np.frombuffer(packed, f"<u{wide}").astype("<u4")
-                start = 0
-                while start < len(ids):
-                    sequence, offset = divmod(at + start, length)
-                    piece = ids[start : start + length - offset]
-                    rows.append((k, start, len(piece), piece, zlib.crc32(piece), len(ids), sequence, offset))
-                    start += len(piece)
-            out = pd.DataFrame(rows, columns=["row", *PIECE])
-            out.insert(0, "key", batch["key"].reindex(out.pop("row")).array)
-            yield out
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches, "ids"):
+            ids = unpacked(batch["ids"], packed_kind).astype("<u4")
+            at, tokens = batch["at"].to_numpy(), batch["tokens"].to_numpy()
+            first, pieces = at // length, (at + tokens - 1) // length - at // length + 1
+            row = np.repeat(np.arange(len(at)), pieces)
+            sequence = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            low, high = np.maximum(at[row], sequence * length), np.minimum((at + tokens)[row], (sequence + 1) * length)
+            ends = np.cumsum(high - low)
+            checks = [zlib.crc32(ids[a:b]) for a, b in itertools.pairwise([0, *ends.tolist()])]
+            numbers = [low - at[row], high - low, np.array(checks, np.int64), tokens[row], sequence, low - sequence * length]
+            columns = [batch["key"].take(pa.array(row)), *map(pa.array, numbers)]
+            if with_ids:
+                columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, ["key", *PIECE[: len(columns) - 1]])
 
     kind = docs.schema[key].dataType.simpleString()
-    return placed.mapInPandas(cut, f"key {kind}, {PIECE_SCHEMA}").withColumnRenamed("key", key)
+    schema = [f"{name} long" for name in PIECE[:-1]] + ["ids array<int>"] * with_ids
+    return placed.mapInArrow(cut, f"key {kind}, {', '.join(schema)}").withColumnRenamed("key", key)
 
 
-PIECE_SCHEMA = (
-    "start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
-PIECE = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
+PIECE = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
