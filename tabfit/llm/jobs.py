@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, text_model, vectors
+from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, text_model, token_files, vectors
+from tabfit.workspace import fresh_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,14 +35,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def tokenizer_file() -> str:
+    """``word_bpe_49k.json`` in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces in training sequences of 4,096 tokens.
+    """Every document's pieces in training sequences of 4,096 tokens."""
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer or tokenizer_file(), with_ids=False)
+
 
-    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder named by the
-    environment variable TOKENIZER_DIR.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(table(spark, data_dir, "documents"), tokenizer, with_ids=False)
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to compressed files, read them back and list the documents."""
+    path = fresh_path(spark, "tokens", "documents")
+    token_files.write_tokens(table(spark, data_dir, "documents"), tokenizer or tokenizer_file(), path)
+    return token_files.read_documents(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,17 +96,17 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def encoder_of(path: str) -> WordEncoder:
     """One encoder per Python worker, so words stay known from task to task."""
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
     return _ENCODERS[path]
 
 
-def small(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold few bytes of ``column``, or one row."""
+def small(batches: Iterator[pa.RecordBatch], column: str, most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``most`` bytes of ``column``, or one row more."""
     for batch in batches:
-        block = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_ONCE
+        block = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in itertools.pairwise(cuts) if b > a)
 
@@ -134,7 +134,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str)
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, begin = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, begin = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         for batch in small(batches, "text"):
             ids, counts = encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -149,6 +149,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str)
     )
 
 
+def tokens_before(stream: DataFrame, part: str) -> DataFrame:
+    """``base``, the tokens of all earlier parts, for each part (``in_part``): one row per task or file."""
+    earlier = Window.orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
+    return stream.groupBy(F.col(part).alias("in_part")).agg(F.sum("tokens").alias("total")).select(
+        "in_part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")
+    )
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -172,13 +180,8 @@ def pack(
     """
     scratch = Scratch(docs.sparkSession, "packing")
     stream = scratch.save(tokenize(docs, tokenizer, end_id, text, key), "ids")
-    packed_kind = _encoder(tokenizer).kind
-    ends = Window.orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition.
-    parts = stream.groupBy(F.col("part").alias("in_part")).agg(F.sum("tokens").alias("total")).select(
-        "in_part", F.coalesce(F.sum("total").over(ends), F.lit(0)).alias("base")
-    )
-    placed = stream.join(F.broadcast(parts), F.col("part") == F.col("in_part")).select(
+    packed_kind = encoder_of(tokenizer).kind
+    placed = stream.join(F.broadcast(tokens_before(stream, "part")), F.col("part") == F.col("in_part")).select(
         "key", (F.col("base") + F.col("begin")).alias("at"), "tokens", "ids"
     )
 
