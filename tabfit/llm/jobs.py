@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import packing, passages, quality, repeats, secret_scan, simhash, source_mix, text_model, token_files, vectors
+from tabfit.llm import (
+    collocations, packing, passages, quality, repeats, secret_scan, simhash, source_mix, text_model, token_files, vectors,
+)
 from tabfit.workspace import fresh_path
 
 
@@ -97,6 +99,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passages(table(spark, data_dir, "documents"))
 
 
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly associated phrases of each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under models trained on nine tenths of them."""
     return text_model.score_texts(table(spark, data_dir, "documents"), held_out(10))
