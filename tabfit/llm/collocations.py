@@ -28,17 +28,17 @@ from pyspark.sql import functions as F
 from tabfit.llm.packing import small
 from tabfit.llm.scratch import Scratch
 
-SHARD_BYTES = 2**24  # of text
+SHARD_BYTES = 2**23  # of text
 BREAK = "\n"
 # UTF-8 bytes: capitals A-Z in lower case, tabs as spaces, and one byte for all that ends a piece.
 PIECES = bytes(
     b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if 10 <= b <= 13 or chr(b) in ".,;:!?" else b for b in range(256)
 )
-SHARD_SCHEMA = "shard long, lang string, words array<string>, counts array<long>, ids binary"
+SHARD_SCHEMA = "shard long, lang string, total long, words array<string>, counts array<long>, ids binary"
 
 
 def shards(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """The corpus in shards of one language: ``words``, their ``counts``, and the text as their numbers.
+    """The corpus in shards of one language: ``total`` words, the different ``words``, their ``counts`` and the text as ``ids``.
 
     The word ``BREAK`` stands between pieces, so no phrase crosses them.
     """
@@ -50,8 +50,10 @@ def shards(docs: DataFrame, text: str, lang: str) -> DataFrame:
         ids = coded.indices.to_numpy()
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         counts = pa.array(np.bincount(ids, minlength=len(coded.dictionary)))
-        columns = [pa.array([number]), pa.array([lang]), one(coded.dictionary), one(counts), pa.array([ids.astype("<u4").tobytes()])]
-        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "words", "counts", "ids"])
+        total = len(ids) - pc.sum(pc.equal(words, BREAK)).as_py()
+        columns = [pa.array([number]), pa.array([lang]), pa.array([total]), one(coded.dictionary), one(counts)]
+        columns.append(pa.array([ids.astype("<u4").tobytes()]))
+        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "total", "words", "counts", "ids"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = defaultdict(list), defaultdict(int), TaskContext.get().partitionId() << 32
@@ -224,8 +226,7 @@ def collocations(
     """
     scratch = Scratch(docs.sparkSession, "collocations")
     texts = scratch.save(shards(docs, text, lang), "shards")
-    each = F.explode(F.arrays_zip("words", "counts"))
-    sizes = texts.select("lang", each.alias("w")).where(F.col("w.words") != BREAK).groupBy("lang").agg(F.sum("w.counts").alias("n"))
+    sizes = texts.groupBy("lang").agg(F.sum("total").alias("n"))
     phrases = frequent_phrases(texts, scratch, longest, least)
 
     around = phrases.select("f", F.explode(F.array("left", "right")).alias("id")).groupBy("id").agg(F.max("f").alias("longer"))
