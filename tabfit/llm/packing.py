@@ -9,6 +9,7 @@ multiples of the sequence length and returns one record per piece.
 from __future__ import annotations
 
 import itertools
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -23,8 +24,9 @@ from tokenizers import Tokenizer
 from tabfit.llm.scratch import Scratch
 
 WORD_END = "</w>"
-CACHED_WORDS = 600_000
-BYTES_AT_ONCE = 2**23
+PUNCTUATION = string.punctuation
+CACHED_WORDS = 400_000
+BYTES_AT_ONCE = 2**22
 
 
 class WordEncoder:
@@ -41,6 +43,8 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if max(vocab.values()) < 2**16 else "<u4")
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         self.ends[[i for t, i in vocab.items() if t.endswith(WORD_END)]] = True
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -62,14 +66,19 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
-        # A full stop or comma after letters is a word of its own to the tokenizer,
-        # unless lower case adds a mark to the last letter.
-        cores = {w: w.rstrip(".,") for w in new}
-        tailed = {w: c for w, c in cores.items() if c != w and c.lower().isalpha()}
-        parts = {w for w in new if w not in tailed} | set(tailed.values()) | {w[len(c):] for w, c in tailed.items()}
+        # Punctuation after letters is a word of its own to the tokenizer, unless
+        # lower case adds a mark to the last letter.
+        made = {}
+        for w in new:
+            core = w.rstrip(PUNCTUATION)
+            if core.lower().isalpha():
+                plain = core.lower() if self.lowers and core.isascii() else core
+                if plain != w:
+                    made[w] = plain, w[len(core):]
+        parts = {w for w in new if w not in made} | set(itertools.chain.from_iterable(made.values()))
         self._learn([w for w in parts if w not in self.known])
-        for w, c in tailed.items():
-            self.known[w] = self.known[c] + self.known[w[len(c):]]
+        for w, (plain, tail) in made.items():
+            self.known[w] = self.known[plain] + self.known[tail]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (none null), end to end, and how many each text has."""
