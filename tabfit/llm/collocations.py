@@ -29,6 +29,7 @@ from tabfit.llm.packing import small
 from tabfit.llm.scratch import Scratch
 
 SHARD_BYTES = 2**23  # of text
+RANKED_APART = 256
 BREAK = "\n"
 # UTF-8 bytes: capitals A-Z in lower case, tabs as spaces, and one byte for all that ends a piece.
 PIECES = bytes(
@@ -241,7 +242,11 @@ def collocations(
     scored = cuts.join(part("head", "l"), ["lang", "head"]).join(part("tail", "r"), ["lang", "tail"]).join(sizes, "lang")
     scored = scored.withColumn("score", F.expr(SCORE))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return lowest.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    # The best of each of many groups of phrases first, so that no task ranks a whole language.
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    group = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))
+    best = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("lang", group).orderBy(*order)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return best.where(F.col("rank") <= top).withColumn("rank", rank).where(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
