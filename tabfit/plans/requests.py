@@ -30,6 +30,12 @@ from tabfit.workspace import fresh_path, save_result
 TABLE = "score_requests"
 # Files taken per micro-batch, so a backlog never becomes one giant batch.
 STREAM_FILES_PER_BATCH = 100
+# Request ids that share a folder in the table of current answers.
+REQUESTS_PER_RANGE = 1_000_000
+CURRENT_SCHEMA = (
+    "request_id long, received_at timestamp, target string, arrivals long, "
+    "accepted boolean, reason string, prediction double, probability double"
+)
 
 
 def request_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,29 +117,52 @@ def request_current_answers(spark: SparkSession, data_dir: str, stream_root: str
     """One current answer per scoring request: that of its latest arrival.
 
     Requests are scored as a stream (see ``score_requests_stream``, also for
-    ``stream_root``), which only ever adds answers.  The table of current
-    answers is derived from all of them, so it does not depend on the order
-    or the batches in which requests arrive.  ``arrivals`` counts a request's
-    different arrival times; re-sent copies share one.
+    ``stream_root``), which only ever adds answers.  ``arrivals`` counts a
+    request's different arrival times; re-sent copies share one.
     """
-    answers = score_requests_stream(spark, data_dir, stream_root)
-    return save_result(spark, current_answers(answers), "request_current_answers")
+    root = stream_root or fresh_path(spark, "streams", "score_requests")
+    score_requests_stream(spark, data_dir, root)
+    return update_current_answers(spark, root)
 
 
-def current_answers(answers: DataFrame) -> DataFrame:
-    """The latest answer of each ``request_id``, and its number of arrivals.
+def update_current_answers(spark: SparkSession, stream_root: str, width: int = REQUESTS_PER_RANGE) -> DataFrame:
+    """Bring the table of current answers up to date with a stream's new ones.
 
-    Answers are first reduced to one per arrival, so a request that was
-    re-sent very often does not meet in one task.
+    Two tables are kept by ranges of ``width`` request ids: the answer of every
+    arrival, and the current answer of every request.  Only ranges with new
+    arrivals are read and written.  All arrivals of a range count, however
+    late they come, so the result does not depend on the order or the batches
+    in which requests arrive.
     """
+    from tabfit.streaming.range_table import RangeTable
+    from tabfit.streaming.requests import RESULT_SCHEMA, StreamPaths, last_batch, read_scored
+
+    paths = StreamPaths.under(stream_root)
+    arrivals = RangeTable(spark, f"{stream_root}/arrivals", RESULT_SCHEMA, "request_id", width)
+    current = RangeTable(spark, f"{stream_root}/current", CURRENT_SCHEMA, "request_id", width)
+    done, last = current.mark(), last_batch(spark, paths)
+    if last > done:
+        new = read_scored(spark, paths, after=done, upto=last)
+        changed = save_result(spark, new.select(arrivals.range()).distinct(), "changed_ranges")
+        arrivals.replace(changed, one_per_arrival(arrivals.rows(changed).unionByName(new)), last)
+        current.replace(changed, current_answers(arrivals.rows(changed)), last)
+    return current.rows()
+
+
+def one_per_arrival(answers: DataFrame) -> DataFrame:
+    """Answers without re-sent copies, which share ``request_id`` and ``received_at``."""
     fields = ["target", "accepted", "reason", "prediction", "probability"]
     arrivals = answers.groupBy("request_id", "received_at").agg(F.max(F.struct(*fields)).alias("answer"))
+    return arrivals.select("request_id", "received_at", "answer.*")
+
+
+def current_answers(arrivals: DataFrame) -> DataFrame:
+    """The latest answer of each ``request_id``, and its number of arrivals (one row each)."""
+    fields = ["target", "accepted", "reason", "prediction", "probability"]
     latest = arrivals.groupBy("request_id").agg(
-        F.max(F.struct("received_at", "answer")).alias("last"), F.count("*").alias("arrivals")
-    )
-    return latest.select(
-        "request_id", "last.received_at", "last.answer.target", "arrivals", *[f"last.answer.{f}" for f in fields[1:]]
+        F.max(F.struct("received_at", *fields)).alias("last"), F.count("*").alias("arrivals")
     )
+    return latest.select("request_id", "last.received_at", "last.target", "arrivals", *[f"last.{f}" for f in fields[1:]])
 
 
 HOUR = 3_600_000_000

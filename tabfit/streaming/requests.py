@@ -11,6 +11,11 @@ and one for rejects.  A note that names them is written last.  A batch that
 was interrupted is repeated after a restart, into folders of its own, and
 readers take one finished attempt of each batch.  So no output row is lost or
 repeated, and nothing is overwritten.
+
+``PART`` batches make a part.  Before the first batch of the next part is
+written, the part's many small files are merged into few large ones, with a
+note of their own.  So readers meet the small files of one part only, however
+long the stream has run, and the small files of merged parts may be deleted.
 """
 
 from __future__ import annotations
@@ -31,12 +36,15 @@ RESULT_SCHEMA = (
     "request_id long, received_at timestamp, target string, accepted boolean, "
     "reason string, prediction double, probability double"
 )
-NOTE_SCHEMA = "batch long, name string"
+STORED_SCHEMA = f"{RESULT_SCHEMA}, batch long, part long, attempt string"
+STORED = [column.split()[0] for column in STORED_SCHEMA.split(", ")]
+NOTE_SCHEMA = "part long, batch long, attempt string"
+PART = 1000  # batches; a stream keeps its number for life
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a request stream writes: scores, rejects, notes of finished batches, and its checkpoint."""
+    """Where a request stream writes: scores, rejects, notes of what is finished, and its checkpoint."""
 
     scores: str
     rejects: str
@@ -77,11 +85,13 @@ def start_scoring(
     vocabularies = model_vocabularies(models)
 
     def write(batch: DataFrame, number: int) -> None:
-        name = f"{number:012d}-{uuid.uuid4().hex}"
+        part, attempt = number // PART, f"b{number:012d}-{uuid.uuid4().hex}"
+        if number % PART == 0 and part:
+            merge_part(batch.sparkSession, paths, part - 1)
         validated = validate_requests(batch, vocabularies)
-        write_scored(validated, models, f"{paths.scores}/{name}", f"{paths.rejects}/{name}")
-        note = batch.sparkSession.createDataFrame([(number, name)], NOTE_SCHEMA)
-        note.coalesce(1).write.mode("append").parquet(paths.finished)
+        folder = f"part={part}/batch={number}/attempt={attempt}"
+        write_scored(validated, models, f"{paths.scores}/small/{folder}", f"{paths.rejects}/small/{folder}")
+        _note(batch.sparkSession, f"{paths.finished}/small/{part}", part, number, attempt)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     if available_now:
@@ -89,14 +99,64 @@ def start_scoring(
     return writer.start()
 
 
-def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Everything the stream has finished so far: scores and rejects together.
+def _note(spark: SparkSession, path: str, part: int, batch: int | None, attempt: str) -> None:
+    note = spark.createDataFrame([(part, batch, attempt)], NOTE_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(path)
+
+
+def _finished(spark: SparkSession, base: str, folder: str, notes: str, by: str) -> DataFrame:
+    """Rows under ``base``/``folder`` that belong to a noted attempt, one for each value of ``by``."""
+    if not path_exists(spark, notes):
+        return spark.createDataFrame([], STORED_SCHEMA)
+    attempts = spark.read.schema(NOTE_SCHEMA).parquet(notes).where("part >= 0").groupBy(by).agg(F.min("attempt").alias("attempt"))
+    # The attempt is a folder name, so other attempts are not read.
+    rows = spark.read.schema(STORED_SCHEMA).option("basePath", base).parquet(f"{base}/{folder}")
+    return rows.join(attempts.select("attempt"), "attempt", "left_semi").select(*STORED)
+
+
+def _small(spark: SparkSession, paths: StreamPaths, root: str, part: int) -> DataFrame:
+    """A part's finished rows from the files of its batches."""
+    return _finished(spark, f"{root}/small", f"part={part}", f"{paths.finished}/small/{part}", "batch")
+
+
+def _open_part(spark: SparkSession, paths: StreamPaths) -> int:
+    """The part that has not been merged yet."""
+    merged = f"{paths.finished}/merged"
+    if not path_exists(spark, merged):
+        return 0
+    return spark.read.schema(NOTE_SCHEMA).parquet(merged).agg(F.max("part")).first()[0] + 1
+
+
+def merge_part(spark: SparkSession, paths: StreamPaths, part: int) -> None:
+    """Write a part's finished rows to files of full size."""
+    attempt = f"m{part:012d}-{uuid.uuid4().hex}"
+    for root in (paths.scores, paths.rejects):
+        rows = _small(spark, paths, root, part).drop("part", "attempt").hint("rebalance")
+        rows.write.parquet(f"{root}/merged/part={part}/attempt={attempt}")
+    _note(spark, f"{paths.finished}/merged", part, None, attempt)
+
+
+def last_batch(spark: SparkSession, paths: StreamPaths) -> int:
+    """Number of the newest finished batch, -1 if there is none."""
+    part = _open_part(spark, paths)
+    notes = f"{paths.finished}/small/{part}"
+    if not path_exists(spark, notes):
+        return part * PART - 1
+    return spark.read.schema(NOTE_SCHEMA).parquet(notes).agg(F.max("batch")).first()[0]
+
+
+def read_scored(spark: SparkSession, paths: StreamPaths, after: int = -1, upto: int | None = None) -> DataFrame:
+    """What the stream has finished so far, scores and rejects together.
 
-    A stream that has not finished a batch counts as empty; files that cannot be read are an error.
+    ``after`` and ``upto`` choose the batches with higher numbers than the
+    first and none above the second.  A stream that has not finished a batch
+    counts as empty; files that cannot be read are an error.
     """
-    if not path_exists(spark, paths.finished):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    notes = spark.read.schema(NOTE_SCHEMA).parquet(paths.finished)
-    names = [r["name"] for r in notes.groupBy("batch").agg(F.min("name").alias("name")).collect()]
-    folders = [f"{root}/{name}" for root in (paths.scores, paths.rejects) for name in names]
-    return spark.read.schema(RESULT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], RESULT_SCHEMA)
+    part, found = _open_part(spark, paths), None
+    for root in (paths.scores, paths.rejects):
+        merged = _finished(spark, f"{root}/merged", "", f"{paths.finished}/merged", "part")
+        rows = merged.where(F.col("part") >= max(after, 0) // PART).unionByName(_small(spark, paths, root, part))
+        found = rows if found is None else found.unionByName(rows)
+    if upto is not None:
+        found = found.where(F.col("batch") <= upto)
+    return found.where(F.col("batch") > after).drop("batch", "part", "attempt")

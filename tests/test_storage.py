@@ -27,11 +27,11 @@ def test_request_stream_reads_a_single_file_by_uri(spark, small_dir, tmp_path):
 def test_damaged_scores_are_an_error(spark, tmp_path):
     paths = StreamPaths.under(str(tmp_path))
     assert read_scored(spark, paths).count() == 0
-    spark.createDataFrame([(0, "first")], NOTE_SCHEMA).write.parquet(paths.finished)
-    spark.createDataFrame([], RESULT_SCHEMA).write.parquet(f"{paths.rejects}/first")
+    spark.createDataFrame([(0, 0, "first")], NOTE_SCHEMA).write.parquet(f"{paths.finished}/small/0")
+    spark.createDataFrame([], RESULT_SCHEMA).write.parquet(f"{paths.rejects}/small/part=0/batch=0/attempt=first")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_scored(spark, paths).collect()
-    folder = pathlib.Path(paths.scores) / "first"
+    folder = pathlib.Path(paths.scores) / "small/part=0/batch=0/attempt=first"
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception, match="part-0"):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabfit.plans import requests
 from tabfit.sources.tables import read_table
+from tabfit.streaming import requests as streaming
 from tabfit.streaming.requests import StreamPaths, read_scored, request_stream, start_scoring
 
 
@@ -88,3 +90,38 @@ def test_repeated_attempt_counts_once(spark, small_dir, tmp_path):
         again = StreamPaths(paths.scores, paths.rejects, paths.finished, str(tmp_path / checkpoint))
         start_scoring(request_stream(spark, source), models, again).awaitTermination()
     assert read_scored(spark, paths).count() == read_table(spark, small_dir, "score_requests").count()
+
+
+def test_small_files_are_merged_and_late_arrivals_rewrite_their_range_only(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "PART", 3)
+    source = read_table(spark, small_dir, "score_requests").orderBy("received_at").toPandas()
+    models, root = requests.saved_models(spark, small_dir), str(tmp_path / "stream")
+    paths, width = StreamPaths.under(root), 40
+    old = source["request_id"] // width == source["request_id"].min() // width
+    late = source[old].head(2).assign(received_at=lambda rows: rows["received_at"] + pd.Timedelta("1s"))
+    pieces = [source[i::7] for i in range(7)] + [late]
+
+    def arrive(some):
+        for i in some:
+            table = spark.createDataFrame(pieces[i], schema=read_table(spark, small_dir, "score_requests").schema)
+            table.coalesce(1).write.parquet(str(tmp_path / "incoming" / f"p{i}"))
+            start_scoring(request_stream(spark, str(tmp_path / "incoming" / "*")), models, paths).awaitTermination()
+        return requests.update_current_answers(spark, root, width)
+
+    def plain(rows):
+        rows = rows.drop_duplicates(["request_id", "received_at"]).sort_values("received_at").groupby("request_id")
+        return {k: (v["received_at"].iloc[-1], len(v)) for k, v in rows}
+
+    found = lambda table: {r["request_id"]: (pd.Timestamp(r["received_at"]), r["arrivals"]) for r in table.collect()}
+    assert found(arrive(range(3))) == plain(pd.concat(pieces[:3]))
+    assert found(arrive(range(3, 7))) == plain(pd.concat(pieces[:7]))
+    assert sorted(p.name for p in (tmp_path / "stream/scores/merged").glob("part=*")) == ["part=0", "part=1"]
+    # Merged parts can be read without their small files.
+    (tmp_path / "stream/scores/small/part=0").rename(tmp_path / "elsewhere")
+    assert read_scored(spark, paths).count() == len(source)
+
+    assert found(arrive([7])) == plain(pd.concat(pieces))
+    versions = sorted((tmp_path / "stream/current/rows").glob("version=*"))
+    assert [len(list(v.glob("range=*"))) for v in versions][-1] == 1 < len(list(versions[0].glob("range=*")))
+    again = requests.update_current_answers(spark, root, width)
+    assert found(again) == plain(pd.concat(pieces)) and len(list((tmp_path / "stream/current/rows").glob("version=*"))) == 3
