@@ -30,16 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.operators.features import FeatureSpec, encoding_stages, term_names, vocabularies
-from tabfit.workspace import path_exists
+from tabfit.workspace import folder_entries, path_exists
 
 log = logging.getLogger(__name__)
 
 
 # Newton steps of an exact fit.  Terms with a finite optimum settle within about ten.
 EXACT_STEPS = 25
+# Most features whose products the solver of such a step can hold.
+EXACT_WIDTH = 4096
 
 
-def logistic(features_col: str = "features", max_iter: int = 100) -> LogisticRegression:
+def logistic(features_col: str = "features", max_iter: int = 100, tol: float = 1e-6) -> LogisticRegression:
     """Binary logistic regression with an intercept and no penalty, for
     models that are used for their predictions."""
     return LogisticRegression(
@@ -51,6 +53,7 @@ def logistic(features_col: str = "features", max_iter: int = 100) -> LogisticReg
         standardization=True,
         family="binomial",
         maxIter=max_iter,
+        tol=tol,
         threshold=0.5,
     )
 
@@ -153,6 +156,23 @@ def classifier_pipeline(spec: FeatureSpec, estimator, scale: bool = False) -> Pi
     return Pipeline(stages=[*stages, estimator])
 
 
+def exact_logistic_fit(spec: FeatureSpec, train: DataFrame) -> PipelineModel:
+    """Encoding and a logistic model with maximum-likelihood coefficients.
+
+    More than ``EXACT_WIDTH`` encoded features are too many for Newton steps.
+    Those are fitted by L-BFGS until it makes no more progress, which takes
+    more passes.
+    """
+    train = persist_for_passes(train)
+    try:
+        encoder = Pipeline(stages=encoding_stages(spec, "features")).fit(train)
+        wide = encoded_width(encoder, spec) > EXACT_WIDTH
+        estimator = logistic(max_iter=1000, tol=1e-12) if wide else exact_logistic()
+        return PipelineModel(stages=[*encoder.stages, estimator.fit(encoder.transform(train))])
+    finally:
+        train.unpersist()
+
+
 def encoded_width(model: PipelineModel, spec: FeatureSpec) -> int:
     """Width of the assembled vector of a fitted encoder."""
     return len(term_names(spec, vocabularies(model)))
@@ -287,13 +307,10 @@ def saved_versions(spark: SparkSession, base: str) -> list[str]:
     """
     if not path_exists(spark, base):
         return []
-    try:
-        names = spark.read.text(f"{base}/*/finished").distinct().collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return [f"{base}/{name}" for name in sorted(r["value"] for r in names)]
+    names = (folder.rpartition("/")[2] for folder in folder_entries(spark, base))
+    finished = (n for n in names if path_exists(spark, f"{base}/{n}/finished"))
+    whole = lambda n: any("/part-" in file for file in folder_entries(spark, f"{base}/{n}/finished"))
+    return [f"{base}/{name}" for name in sorted(finished) if whole(name)]
 
 
 def stored_model(

@@ -10,8 +10,7 @@ partitions plus per-partition offsets.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +18,6 @@ from pyspark.sql import functions as F
 from tabfit.functions import uniform_hash
 from tabfit.workspace import fresh_path, work_root, write_table
 
-# Most groups a capped sample takes; group sizes and thresholds are held on
-# the driver, and the sample (groups x caps) may be broadcast.
-MAX_GROUPS = 10_000
-
 
 def split_column(
     key: Column | None,
@@ -152,31 +147,19 @@ def shuffle(
     return number_rows(df.withColumn("_order", order), ["_order", key], position_col).drop("_order")
 
 
-def _group_filter(group_cols: Sequence[str], values: Mapping[tuple, float]) -> Column:
-    """A column holding ``values[group]`` for each row's group (0 when absent)."""
-    expr = None
-    for group, v in values.items():
-        cond = F.lit(True)
-        for c, g in zip(group_cols, group):
-            cond = cond & (F.col(c).isNull() if g is None else F.col(c) == F.lit(g))
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return F.lit(0.0) if expr is None else expr.otherwise(F.lit(0.0))
-
-
 def capped_sample(
     df: DataFrame,
     group_cols: Sequence[str],
     key: str,
-    cap_of: Callable[[tuple], int],
+    cap: Column | int,
     seed: int,
     salt: str = "cap",
 ) -> DataFrame:
     """Pick ``min(cap, rows)`` rows at random from each group.
 
-    ``cap_of`` gives the cap of each group (a tuple of ``group_cols``
-    values).  Rows are ranked by a hash of their key, so the pick is
-    repeatable; rows sharing a key are copies of one record, and the copies
-    of a record are taken together until the cap is met.
+    ``cap`` may be computed from ``group_cols``.  Rows are ranked by a hash of
+    their key, so the pick is repeatable; rows sharing a key are copies of one
+    record, and the copies of a record are taken together until the cap is met.
 
     Returns ``group_cols``, ``key`` and ``copy_no`` (1.. for the copies kept),
     one row per kept row.
@@ -184,67 +167,50 @@ def capped_sample(
     The ranking never sees a whole group: a hash threshold per group first
     keeps about ``cap`` plus a safety margin of distinct keys, which is
     checked and widened until it holds at least ``min(cap, rows)`` rows, and
-    copies of a key are pre-aggregated before any shuffle.  The candidates
-    are cached (they are that small) so the check and the ranking share one
-    scan: two full passes in all unless a threshold has to widen.  The number
-    of groups must be small (it is collected to the driver).
+    copies of a key are pre-aggregated before any shuffle.  Thresholds are a
+    table with one row per group, so there may be any number of groups.  The
+    candidates are written (they are that small) so the check and the ranking
+    share one scan: two full passes in all unless a threshold has to widen.
     """
-    h = uniform_hash(F.col(key), seed, salt)
-    base = df.select(*group_cols, key).withColumn("_h", h)
-    stats = {
-        tuple(r[c] for c in group_cols): (r["_rows"], r["_keys"])
-        for r in base.groupBy(*group_cols)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.approx_count_distinct(key).alias("_keys"),
-        )
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    }
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"{len(stats)} groups to cap; at most {MAX_GROUPS} are supported")
-    need = {g: min(int(cap_of(g)), rows) for g, (rows, _) in stats.items()}
-    thresholds = {}
-    for g, (rows, keys) in stats.items():
-        cap = need[g]
-        if cap <= 0:
-            continue
-        if cap >= rows:
-            thresholds[g] = 1.0
-        else:
-            margin = cap + 8.0 * math.sqrt(cap) + 16.0
-            thresholds[g] = min(1.0, margin / max(keys, 1) * 1.1)
-    if not thresholds:
-        return df.sparkSession.createDataFrame(
-            [], df.select(*group_cols, key).schema.add("copy_no", "long")
-        )
-
+    save = lambda table: write_table(table, fresh_path(df.sparkSession, "scratch", "capped_sample"))
+    base = df.select(*group_cols, key).withColumn("_h", uniform_hash(F.col(key), seed, salt))
+    names = [f"_group{i}" for i in range(len(group_cols))]
+    same = F.lit(True)
+    for name, column in zip(names, group_cols, strict=True):
+        same = same & F.col(column).eqNullSafe(F.col(name))
+
+    sizes = base.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_rows"), F.approx_count_distinct(key).alias("_keys")
+    )
+    sizes = sizes.withColumn("_cap", F.least(F.lit(cap) if isinstance(cap, int) else cap, "_rows").cast("long"))
+    margin = F.col("_cap") + 8.0 * F.sqrt("_cap") + 16.0
+    upto = F.when(F.col("_cap") >= F.col("_rows"), 1.0).otherwise(
+        F.least(F.lit(1.0), margin / F.greatest("_keys", F.lit(1)) * 1.1)
+    )
+    groups = save(
+        sizes.where("_cap > 0").select(*[F.col(c).alias(n) for c, n in zip(group_cols, names)], "_cap", upto.alias("_upto"))
+    )
     while True:
         # Copies of a key are merged before anything is kept, so a hot key
         # costs one row; the written set is about cap + margin keys per group.
-        copies = write_table(
-            base.where(F.col("_h") < _group_filter(group_cols, thresholds))
-            .groupBy(*group_cols, key, "_h")
-            .agg(F.count(F.lit(1)).alias("_copies")),
-            fresh_path(df.sparkSession, "scratch", "capped_sample"),
+        copies = save(
+            base.join(groups, same).where(F.col("_h") < F.col("_upto"))
+            .groupBy(*group_cols, key, "_h", "_cap")
+            .agg(F.count(F.lit(1)).alias("_copies"))
         )
-        have = {
-            tuple(r[c] for c in group_cols): r["_n"]
-            for r in copies.groupBy(*group_cols).agg(F.sum("_copies").alias("_n")).collect()
-        }
-        short = [g for g, t in thresholds.items() if t < 1.0 and have.get(g, 0) < need[g]]
-        if not short:
+        have = copies.groupBy(*group_cols).agg(F.sum("_copies").alias("_n"))
+        short = (F.col("_upto") < 1.0) & (F.coalesce("_n", F.lit(0)) < F.col("_cap"))
+        checked = groups.join(have, same, "left").select(*names, "_cap", "_upto", short.alias("_short"))
+        if checked.where("_short").isEmpty():
             break
-        for g in short:
-            thresholds[g] = min(1.0, thresholds[g] * 2.0)
+        wider = F.when(F.col("_short"), F.least(F.lit(1.0), F.col("_upto") * 2.0)).otherwise(F.col("_upto"))
+        groups = save(checked.select(*names, "_cap", wider.alias("_upto")))
 
-    cap_col = _group_filter(group_cols, {g: float(need[g]) for g in thresholds})
     w = Window.partitionBy(*group_cols).orderBy("_h", key)
     before = F.coalesce(
         F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    ranked = copies.withColumn("_before", before).withColumn("_cap", cap_col.cast("long"))
-    kept = ranked.where(F.col("_before") < F.col("_cap")).withColumn(
+    kept = copies.withColumn("_before", before).where(F.col("_before") < F.col("_cap")).withColumn(
         "_take", F.least(F.col("_copies"), F.col("_cap") - F.col("_before"))
     )
     return kept.select(

@@ -5,8 +5,9 @@ record never stops the job: too few fields, a bad number, or a category the
 model has never seen.  Accepted records are scored by their target's model;
 rejected ones are kept with their reason.
 
-Category vocabularies are held on the driver, as a fitted ``StringIndexer``
-holds them; membership tests compile to hash-set lookups inside the JVM.
+The categories that a fitted ``StringIndexer`` holds on the driver are tested
+by hash-set lookups inside the JVM.  Known values may also come as a table of
+any size.
 """
 
 from __future__ import annotations
@@ -33,22 +34,6 @@ BAD_NUMBER = "bad_number"
 UNSEEN_CATEGORY = "unseen_category"
 UNKNOWN_TARGET = "unknown_target"
 
-# Most category values held for validation; they live on the driver and in
-# every task's membership test, as a fitted indexer's labels do.
-MAX_VOCABULARY = 1_000_000
-
-
-def vocabulary_from(indices: DataFrame) -> dict[str, list[str]]:
-    """``{feature: [values]}`` from a ``feature, value`` table; refuses more
-    than ``MAX_VOCABULARY`` values rather than flooding the driver."""
-    rows = indices.select("feature", "value").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} category values to validate against")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["feature"], []).append(r["value"])
-    return out
-
 
 def _any(conds: Sequence[Column]) -> Column:
     out = F.lit(False)
@@ -57,24 +42,34 @@ def _any(conds: Sequence[Column]) -> Column:
     return out
 
 
-def rejection_reason(target: str, vocab: Mapping[str, Sequence[str]], fields: Column) -> Column:
+def rejection_reason(target: str, unseen: Column, fields: Column) -> Column:
     """First reason that applies to a ``target`` record, or null when it can be
-    scored.  ``fields`` is the record's split line."""
+    scored.  ``fields`` is the record's split line, ``unseen`` whether a text
+    field has an unknown value."""
     spec = REQUEST_FIELDS[target]
-    bad_numbers, unseen = [], []
-    for i, (name, kind) in enumerate(spec):
-        text = field_text(fields, i + 1)
-        if kind == TEXT:
-            unseen.append(~F.coalesce(text.isin(list(vocab.get(name, []))), F.lit(False)))
-        else:
-            bad_numbers.append(field_number(text, kind).isNull())
+    bad_numbers = [
+        field_number(field_text(fields, i + 1), kind).isNull() for i, (_, kind) in enumerate(spec) if kind != TEXT
+    ]
     return (
         F.when(F.size(fields) < len(spec), F.lit(TOO_FEW_FIELDS))
         .when(_any(bad_numbers), F.lit(BAD_NUMBER))
-        .when(_any(unseen), F.lit(UNSEEN_CATEGORY))
+        .when(unseen, F.lit(UNSEEN_CATEGORY))
     )
 
 
+def _text_fields(target: str) -> list[tuple[int, str]]:
+    """Position and name of each text field of a target's lines."""
+    return [(i + 1, name) for i, (name, kind) in enumerate(REQUEST_FIELDS[target]) if kind == TEXT]
+
+
+def _with_reason(requests: DataFrame, unseen: Mapping[str, Column]) -> DataFrame:
+    """Add ``reason`` and ``accepted``; targets missing from ``unseen`` are unknown."""
+    reason = F.lit(UNKNOWN_TARGET)
+    for target, column in unseen.items():
+        reason = F.when(F.col("target") == target, rejection_reason(target, column, F.col("_fields"))).otherwise(reason)
+    return requests.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
 def validate_requests(
     requests: DataFrame, vocabularies: Mapping[str, Mapping[str, Sequence[str]]]
 ) -> DataFrame:
@@ -83,19 +78,46 @@ def validate_requests(
     ``vocabularies`` maps each target to the known values of its text fields;
     targets missing from it are rejected as unknown.
     """
-    fields = line_fields(F.col("line"))
-    reason = None
-    for target, vocab in vocabularies.items():
-        r = rejection_reason(target, vocab, F.col("_fields"))
-        cond = F.col("target") == target
-        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-    unknown = F.lit(UNKNOWN_TARGET)
-    reason = unknown if reason is None else reason.otherwise(unknown)
-    return (
-        requests.withColumn("_fields", fields)
-        .withColumn("reason", reason)
-        .withColumn("accepted", F.col("reason").isNull())
-    )
+    fields = F.col("_fields")
+    unseen = {
+        target: _any([
+            ~F.coalesce(field_text(fields, i).isin(list(vocab.get(name, []))), F.lit(False))
+            for i, name in _text_fields(target)
+        ])
+        for target, vocab in vocabularies.items()
+    }
+    return _with_reason(requests.withColumn("_fields", line_fields(F.col("line"))), unseen)
+
+
+def validate_against(requests: DataFrame, known: DataFrame, targets: Sequence[str] = tuple(REQUEST_FIELDS)) -> DataFrame:
+    """The same as ``validate_requests``, with known values from a table of any size.
+
+    ``known`` holds ``target``, ``field`` and ``value``.  The requests' values
+    are first reduced to different ones, so a frequent value costs one row per
+    task, and those that ``known`` has drop out.  The requests then only meet
+    the few values that nobody has seen.
+    """
+    parsed = requests.withColumn("_fields", line_fields(F.col("line")))
+    by_target = lambda values: F.coalesce(*[F.when(F.col("target") == t, value) for t, value in values.items()])
+    places = {t: _text_fields(t) for t in targets if _text_fields(t)}
+    if not places:
+        return _with_reason(parsed, dict.fromkeys(targets, F.lit(False)))
+    pair = lambda i, name: F.struct(F.lit(name).alias("field"), field_text(F.col("_fields"), i).alias("value"))
+    asked = parsed.select("target", F.inline(by_target({t: F.array(*[pair(*p) for p in ps]) for t, ps in places.items()})))
+    unseen = asked.where("value is not null").distinct().join(known, ["target", "field", "value"], "left_anti")
+    unseen = unseen.select(F.struct("target", "field", "value").alias("_unseen"))
+    hits = []
+    for slot in range(max(map(len, places.values()))):
+        here = {t: ps[slot] for t, ps in places.items() if slot < len(ps)}
+        field = by_target({t: F.lit(name) for t, (_, name) in here.items()}).alias("field")
+        value = by_target({t: field_text(F.col("_fields"), i) for t, (i, _) in here.items()}).alias("value")
+        hits.append(f"_hit{slot}")
+        table = unseen.withColumnRenamed("_unseen", hits[-1])
+        parsed = parsed.join(table, F.struct("target", field, value) == F.col(hits[-1]), "left")
+    # A field without text has no known value either.
+    missing = {t: [field_text(F.col("_fields"), i).isNull() for i, _ in _text_fields(t)] for t in targets}
+    found = [F.col(hit).isNotNull() for hit in hits]
+    return _with_reason(parsed, {t: _any([*missing[t], *(found if missing[t] else [])]) for t in targets}).drop(*hits)
 
 
 @dataclass(frozen=True)

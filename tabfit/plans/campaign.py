@@ -33,7 +33,7 @@ from tabfit.operators.models import (
     classifier_pipeline,
     coefficient_rows,
     coefficient_table,
-    exact_logistic,
+    exact_logistic_fit,
     fit_persisted,
     logistic,
     mlp_pipeline_fit,
@@ -127,10 +127,8 @@ def campaign_balanced_sample(
     numbered 1..m in shuffled order.
     """
     parts = with_part(campaign_complete_rows(spark, data_dir), "contact_id")
-    caps = {"train": train_cap, "test": test_cap}
-    picked = capped_sample(
-        parts, ["part", "label"], "contact_id", lambda g: caps.get(g[0], 0), seed
-    )
+    cap = F.when(F.col("part") == "train", train_cap).otherwise(test_cap)
+    picked = capped_sample(parts, ["part", "label"], "contact_id", cap, seed)
     # Each part holds at most (classes x cap) rows, so numbering per part is bounded.
     order = uniform_hash(F.concat_ws("#", F.col("contact_id"), F.col("copy_no")), seed, "shuffle:")
     w = Window.partitionBy("part").orderBy(order, F.col("contact_id"), F.col("copy_no"))
@@ -149,7 +147,7 @@ def campaign_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     """Intercept and one coefficient per encoded feature of the unpenalised
     logistic model fitted on all complete contacts."""
     rows = campaign_complete_rows(spark, data_dir)
-    model = fit_persisted(classifier_pipeline(SPEC, exact_logistic()), rows)
+    model = exact_logistic_fit(SPEC, rows)
     return coefficient_table(spark, coefficient_rows(SPEC, model))
 
 

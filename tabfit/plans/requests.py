@@ -17,8 +17,8 @@ from tabfit.operators.features import category_indices
 from tabfit.operators.scoring import (
     TargetModel,
     model_vocabularies,
+    validate_against,
     validate_requests,
-    vocabulary_from,
     write_scored,
 )
 from tabfit.operators.sampling import concat
@@ -44,26 +44,20 @@ def request_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_request_lines(read_table(spark, data_dir, TABLE))
 
 
-def training_vocabularies(spark: SparkSession, data_dir: str) -> dict[str, dict[str, list[str]]]:
-    """Per target, the values each text field takes among complete training
-    rows (all complete contacts, all complete passengers)."""
-    return {
-        "campaign": vocabulary_from(
-            category_indices(campaign.campaign_complete_rows(spark, data_dir), campaign.SPEC.categorical)
-        ),
-        "survival": vocabulary_from(
-            category_indices(survival.survival_complete_rows(spark, data_dir), survival.SPEC.categorical)
-        ),
-        "tract": {},
-    }
+def training_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values each text field takes among complete training rows (all
+    complete contacts, all complete passengers): ``target``, ``field``, ``value``."""
+    contacts = category_indices(campaign.campaign_complete_rows(spark, data_dir), campaign.SPEC.categorical)
+    people = category_indices(survival.survival_complete_rows(spark, data_dir), survival.SPEC.categorical)
+    of = lambda target, indices: indices.select(F.lit(target).alias("target"), F.col("feature").alias("field"), "value", "idx")
+    return of("campaign", contacts).unionByName(of("survival", people))
 
 
 def reject_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with ``accepted`` and the first reason it cannot be
     scored: too few fields, a bad number, or a category never seen in the
     complete training rows."""
-    requests = read_table(spark, data_dir, TABLE)
-    validated = validate_requests(requests, training_vocabularies(spark, data_dir))
+    validated = validate_against(read_table(spark, data_dir, TABLE), training_values(spark, data_dir))
     return validated.select("request_id", "received_at", "target", "accepted", "reason")
 
 
@@ -182,22 +176,46 @@ def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "target", arrived.alias("arrived"), (arrived - F.unix_micros("sent_at")).alias("delay")
     ).agg(F.count("*").alias("n"))
     first = requests.groupBy(F.col("request_id").alias("of")).agg(F.min(arrived).alias("first"))
-    delays = (
-        rows.join(first, F.col("request_id") == F.col("of"))
-        .groupBy("target", F.timestamp_micros(F.col("arrived") - F.pmod("arrived", F.lit(HOUR))).alias("hour"), "delay")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("arrived") > F.col("first"), F.col("n")).otherwise(0)).alias("retries"))
+    hour = F.timestamp_micros(F.col("arrived") - F.pmod("arrived", F.lit(HOUR))).alias("hour")
+    delays = rows.join(first, F.col("request_id") == F.col("of")).groupBy("target", hour, "delay").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("arrived") > F.col("first"), F.col("n")).otherwise(0)).alias("retries")
+    )
+    return delay_profile(save_result(spark, delays, "request_delays"))
+
+
+def delay_profile(delays: DataFrame, step: int = 1_000_000) -> DataFrame:
+    """Delays per target and hour from counts (``n``, ``retries``) of each delay in microseconds.
+
+    Percentiles are found in two turns: first among delays rounded down to
+    ``step``, then within the step that holds the percentile.  So no task
+    ranks more different delays than a step has, or steps than there are.
+    """
+    group = ["target", "hour"]
+    stepped = delays.withColumn("step", F.floor(F.col("delay") / step))
+    in_order = Window.partitionBy(*group).orderBy("step")
+    steps = stepped.groupBy(*group, "step").agg(F.sum("n").alias("n")).withColumns(
+        {"upto": F.sum("n").over(in_order), "all": F.sum("n").over(Window.partitionBy(*group))}
     )
-    hour = Window.partitionBy("target", "hour")
-    ranked = delays.withColumn("upto", F.sum("n").over(hour.orderBy("delay"))).withColumn("all", F.sum("n").over(hour))
-    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("delay"))) / 1e6
-    return ranked.groupBy("target", "hour").agg(
+    reaches = lambda upto, percent: upto * 100 >= F.col("all") * percent
+    steps = steps.withColumn("before", F.col("upto") - F.col("n"))
+    turning = [reaches(F.col("upto"), p) & ~reaches(F.col("before"), p) for p in (50, 95)]
+    steps = steps.where(turning[0] | turning[1]).select(*[F.col(c).alias(f"of_{c}") for c in (*group, "step")], "before", "all")
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*group, "step")]
+    within = Window.partitionBy(*group, "step").orderBy("delay")
+    ranked = stepped.join(steps, same).withColumn("upto", F.col("before") + F.sum("n").over(within))
+    reached = lambda percent: F.min(F.when(reaches(F.col("upto"), percent), F.col("delay"))) / 1e6
+    percentiles = ranked.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(
+        reached(50).alias("median_delay_s"), reached(95).alias("p95_delay_s")
+    )
+    totals = delays.groupBy(*group).agg(
         F.sum("n").alias("requests"),
         F.sum("retries").alias("retries"),
         (F.sum(F.col("delay") * F.col("n")) / F.sum("n") / 1e6).alias("mean_delay_s"),
-        reached(50).alias("median_delay_s"),
-        reached(95).alias("p95_delay_s"),
         (F.max("delay") / 1e6).alias("max_delay_s"),
     )
+    return totals.join(percentiles, same[:2]).select(
+        *group, "requests", "retries", "mean_delay_s", "median_delay_s", "p95_delay_s", "max_delay_s"
+    )
 
 
 def _feature_values(rows: DataFrame, target: str) -> DataFrame:

@@ -76,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(conf).exists(target)
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of what a folder holds, on any file system that the session can read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return [entry.getPath().toString() for entry in target.getFileSystem(conf).listStatus(target)]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabfit.operators import models
 from tabfit.operators.features import FeatureSpec
 from tabfit.operators.models import fit_mlp_early_stopping, fit_persisted, logistic
 from tabfit.plans import campaign, survival
@@ -27,7 +28,10 @@ def _newton(x, y, iters=100):
     return w[0] - coef @ mu, coef
 
 
-def test_survival_coefficients_match_exact_optimum(spark, medium_dir):
+@pytest.mark.parametrize("width", [4096, 3])
+def test_survival_coefficients_match_exact_optimum(spark, medium_dir, monkeypatch, width):
+    """Also when there are too many features for Newton steps."""
+    monkeypatch.setattr(models, "EXACT_WIDTH", width)
     feats = survival.survival_feature_vectors(spark, medium_dir).toPandas()
     x = np.array(feats.features.tolist())
     y = feats.label.to_numpy()

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from conftest import duck
@@ -115,3 +116,16 @@ def test_drift_compares_requests_with_training(spark, data_dir):
     row = got["campaign", "age"]
     assert (row.train_rows, row.request_rows, row.distance) == (m, len(ages), None)
     assert row.shift == pytest.approx((sum(ages) / len(ages) - rows["age"].mean()) / rows["age"].std())
+
+
+def test_percentiles_are_found_within_steps(spark):
+    rng = np.random.default_rng(3)
+    # Made-up delays: many in one step, negative ones, few groups.
+    rows = [(t, int(d)) for t in ("a", None) for d in np.append(rng.normal(5e5, 2e5, 400), rng.integers(-(10**7), 10**8, 60))]
+    table = spark.createDataFrame(rows, "target string, delay long").groupBy("target", "delay").count()
+    counts = table.selectExpr("target", "timestamp '2026-01-01' hour", "delay", "count n", "0L retries")
+    for step in (1, 1_000_000):
+        for row in requests.delay_profile(counts, step).collect():
+            delays = [d / 1e6 for t, d in rows if t == row["target"]]
+            expected = np.quantile(delays, [0.5, 0.95], method="inverted_cdf").tolist()
+            assert [row["median_delay_s"], row["p95_delay_s"]] == expected and row["requests"] == 460

@@ -40,7 +40,7 @@ def test_split_shares_within_bounds(spark, medium_dir):
 @pytest.mark.parametrize("cap0,cap1", [(500, 50), (10, 10), (5000, 5000), (3500, 1)])
 def test_capped_sample_counts(spark, skewed, cap0, cap1):
     caps = {0.0: cap0, 1.0: cap1}
-    picked = capped_sample(skewed, ["label"], "k", lambda g: caps[g[0]], seed=12345).collect()
+    picked = capped_sample(skewed, ["label"], "k", F.when(F.col("label") == 0, caps[0]).otherwise(caps[1]), seed=12345).collect()
     available = Counter(r.label for r in skewed.collect())
     got = Counter(r.label for r in picked)
     for label, cap in caps.items():
@@ -59,7 +59,7 @@ def test_capped_sample_is_repeatable(spark, skewed):
     def pick():
         return sorted(
             (r.k, r.copy_no)
-            for r in capped_sample(skewed, ["label"], "k", lambda g: 100, seed=1).collect()
+            for r in capped_sample(skewed, ["label"], "k", 100, seed=1).collect()
         )
 
     assert pick() == pick()
@@ -156,3 +156,10 @@ def test_join_small_broadcasts_only_when_counted_small(spark):
     assert sorted(r.k for r in neither.collect()) == list(range(0, 100, 10))
     assert "broadcast" in both._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in neither._jdf.queryExecution().logical().toString().lower()
+
+
+def test_capped_sample_of_very_many_groups(spark):
+    rows = spark.range(400_000).selectExpr("if(id < 100000, id, id % 10) class", "id k", "string(id % 7) other")
+    picked = capped_sample(rows, ["class"], "k", F.when(F.col("class") < 5, 20).otherwise(3), seed=4)
+    sizes = picked.groupBy("class").count().groupBy("count").agg(F.count("*").alias("n")).collect()
+    assert {r["count"]: r["n"] for r in sizes} == {20: 5, 3: 5, 1: 99_990}

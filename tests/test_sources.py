@@ -161,7 +161,7 @@ def test_request_parsing_by_position(spark):
 
 
 def test_rejection_reasons(spark):
-    from tabfit.operators.scoring import validate_requests
+    from tabfit.operators.scoring import validate_against, validate_requests
 
     # Made-up survival requests.
     rows = [
@@ -174,8 +174,10 @@ def test_rejection_reasons(spark):
     ]
     df = spark.createDataFrame(rows, "request_id long, target string, line string")
     vocab = {"survival": {"sex": ["male", "female"], "embarked": ["S", "C", "Q"]}}
+    known = spark.createDataFrame([("survival", f, v) for f, vs in vocab["survival"].items() for v in vs], KNOWN)
+    by_table = {r.request_id: r.reason for r in validate_against(df, known, ["survival"]).collect()}
     got = {r.request_id: r.reason for r in validate_requests(df, vocab).collect()}
-    assert got == {1: None, 2: "too_few_fields", 3: "bad_number", 4: "unseen_category",
+    assert by_table == got == {1: None, 2: "too_few_fields", 3: "bad_number", 4: "unseen_category",
                    5: "bad_number", 6: "unknown_target"}
 
 
@@ -243,19 +245,37 @@ def test_request_reasons_property(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    from tabfit.operators.scoring import validate_requests
+    from tabfit.operators.scoring import validate_against, validate_requests
 
     # Made-up request lines built from valid and broken field values.
     line = st.lists(st.sampled_from(_FIELD_TOKENS), min_size=0, max_size=9).map(";".join)
     vocab = {"survival": {"sex": ["male", "female"], "embarked": ["S", "C", "Q"]}}
 
+    known = spark.createDataFrame([("survival", f, v) for f, vs in vocab["survival"].items() for v in vs], KNOWN)
+
     @settings(max_examples=6, deadline=None)
     @given(st.lists(line, min_size=1, max_size=60))
     def check(lines):
         rows = [(i, "survival", text) for i, text in enumerate(lines)]
         df = spark.createDataFrame(rows, "request_id long, target string, line string")
         got = {r.request_id: r.reason for r in validate_requests(df, vocab).collect()}
+        assert got == {r.request_id: r.reason for r in validate_against(df, known, ["survival"]).collect()}
         for i, text in enumerate(lines):
             assert got[i] == _reason_by_hand(text), text
 
     check()
+
+
+KNOWN = "target string, field string, value string"
+
+
+def test_validation_against_two_million_values(spark):
+    from tabfit.operators.scoring import validate_against
+
+    known = spark.range(2_000_000).selectExpr("'survival' target", "'sex' field", "concat('v', id) value")
+    known = known.union(spark.createDataFrame([("survival", "embarked", "S")], KNOWN))
+    # Made-up requests: most share one value, a few have one that nobody has seen.
+    sex = "if(id % 50 = 0, concat('new', id % 3), if(id % 3 = 0, 'v7', concat('v', id * 97)))"
+    requests = spark.range(20_000).selectExpr("id request_id", "'survival' target", f"concat_ws(';', 1, {sex}, 2, 0, 0, 1, 'S') line")
+    got = validate_against(requests, known).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in got} == {None: 19_600, "unseen_category": 400}
