@@ -9,7 +9,6 @@ multiples of the sequence length and returns one record per piece.
 from __future__ import annotations
 
 import itertools
-import string
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +23,6 @@ from tokenizers import Tokenizer
 from tabfit.llm.scratch import Scratch
 
 WORD_END = "</w>"
-PUNCTUATION = string.punctuation
 CACHED_WORDS = 400_000
 BYTES_AT_ONCE = 2**22
 
@@ -62,43 +60,40 @@ class WordEncoder:
         rest = [w for w in words if w not in self.known]
         self.known.update(zip(rest, self._ids(rest), strict=True))
 
-    def _remember(self, distinct: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        # Punctuation after letters is a word of its own to the tokenizer, unless
-        # lower case adds a mark to the last letter.
-        made = {}
-        for w in new:
-            core = w.rstrip(PUNCTUATION)
-            if core.lower().isalpha():
-                plain = core.lower() if self.lowers and core.isascii() else core
-                if plain != w:
-                    made[w] = plain, w[len(core):]
-        parts = {w for w in new if w not in made} | set(itertools.chain.from_iterable(made.values()))
-        self._learn([w for w in parts if w not in self.known])
-        for w, (plain, tail) in made.items():
-            self.known[w] = self.known[plain] + self.known[tail]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts (none null), end to end, and how many each text has."""
-        wide = self.kind.itemsize
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word as letters and the punctuation after them, which is a word of its own to the tokenizer."""
+        found = pc.extract_regex(words, r"^(?P<letters>\pL+)(?P<marks>[[:punct:]]*)$")
+        # In lower case, U+0130 has a mark of its own.
+        whole = pc.or_(pc.invert(found.is_valid()), pc.match_substring(words, "\u0130"))
+        letters, marks = found.flatten()
+        if self.lowers:
+            letters = pc.ascii_lower(letters)
+        return pc.if_else(whole, words, letters), pc.if_else(whole, "", marks)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (none null), each followed by ``end_id``, and how many each text has."""
+        wide, end = self.kind.itemsize, np.array([end_id], self.kind).tobytes()
         if not self.ends.any():
-            rows = self._ids(texts.to_pylist())
+            rows = [row + end for row in self._ids(texts.to_pylist())]
             return np.frombuffer(b"".join(rows), self.kind), np.array([len(r) for r in rows], np.int64) // wide
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # Line ends become spaces, so a line end can stand for the end of a text.
+        words = pc.split_pattern(pc.binary_join_element_wise(pc.replace_substring(texts, "\n", " "), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._remember(distinct)
+        parts = pa.concat_arrays(self._parts(coded.dictionary)).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self._learn([w for w in distinct if w not in self.known])
+        self.known["\n"] = end
         rows = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, rows), np.int32, len(rows)) // wide
-        codes = coded.indices.to_numpy()
+        codes = parts.indices.to_numpy().reshape(2, -1).T[coded.indices.to_numpy()].ravel()
         counts = sizes[codes]
         ends = np.cumsum(counts, dtype=np.int32)
-        # Where each id of each word lies among the ids of the distinct words.
+        # Where each id of each part lies among the ids of the distinct parts.
         at = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[codes] - ends + counts, counts)
         at += np.arange(len(at), dtype=np.int32)
-        text_ends = ends[np.cumsum(words.value_lengths().to_numpy()) - 1]
+        text_ends = ends[2 * np.cumsum(words.value_lengths().to_numpy()) - 1]
         return np.frombuffer(b"".join(rows), self.kind)[at], np.diff(text_ends, prepend=0).astype(np.int64)
 
 
@@ -145,8 +140,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str, key: str)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, begin = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         for batch in small(batches, "text"):
-            ids, counts = encoder.encode(batch["text"])
-            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            ids, counts = encoder.encode(batch["text"], end_id)
             ends = begin + np.cumsum(counts)
             columns = [batch["key"], pa.array(np.full(len(batch), part, np.int32)), pa.array(ends - counts), pa.array(counts)]
             yield pa.RecordBatch.from_arrays([*columns, packed(ids, counts)], ["key", "part", "begin", "tokens", "ids"])

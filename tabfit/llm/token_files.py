@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tabfit.llm import packing
 from tabfit.llm.scratch import Scratch
 
-RUN = 128
-BLOCK_BYTES = 2**20  # of ids before they are coded
+RUN = 64
+BLOCK_BYTES = 2**17  # of ids before they are coded
+ROW_GROUP_BYTES = 2**23
 FILE_TOKENS = 2**26
 TASK_TOKENS = 2**20  # the least that is worth a file of its own
 
@@ -161,7 +162,8 @@ def write_tokens(
     order = ["key", "part", "begin"]
     schema = f"file int, begin long, tokens long, keys array<{docs.schema[key].dataType.simpleString()}>, lengths array<long>"
     (stream.repartitionByRange(files, *order).sortWithinPartitions(*order).select("key", "tokens", "ids")
-        .mapInArrow(blocks, f"{schema}, runs binary, coded binary").write.parquet(f"{path}/blocks"))
+        .mapInArrow(blocks, f"{schema}, runs binary, coded binary")
+        .write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/blocks"))
     scratch.drop("ids")
 
 
