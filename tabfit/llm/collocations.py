@@ -30,6 +30,7 @@ from tabfit.llm.scratch import Scratch
 
 SHARD_BYTES = 2**23  # of text
 RANKED_APART = 256
+BROADCAST_ROWS = 1_000_000
 BREAK = "\n"
 # UTF-8 bytes: capitals A-Z in lower case, tabs as spaces, and one byte for all that ends a piece.
 PIECES = bytes(
@@ -187,7 +188,9 @@ def frequent_phrases(texts: DataFrame, scratch: Scratch, longest: int, least: in
         found = numbered(named.select("lang", "phrase", "last", "f", "left", "right"), depth)
         result = result.union(found)
         if depth < longest:
-            here = parts.join(found.select("left", "right", "id"), ["left", "right"]).groupBy("shard").agg(
+            ids = found.select("left", "right", "id")  # three numbers a row
+            ids = F.broadcast(ids) if found.count() <= BROADCAST_ROWS else ids
+            here = parts.join(ids, ["left", "right"]).groupBy("shard").agg(
                 F.collect_list(F.struct("at", "size", "id")).alias("known")
             )
             known = kept.drop("known").join(here, "shard")
