@@ -24,7 +24,12 @@ from tabfit.llm.scratch import Scratch
 from tabfit.llm.simhash import LOWER
 
 MIX, MIX_KEY = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
-STEP = 2048
+# An odd factor that scatters 32-bit places, and the one that undoes it.
+SCATTER = np.uint64(0x9E3779B1)
+GATHER, LOW_HALF = np.uint64(pow(0x9E3779B1, -1, 2**32)), np.uint64(2**32 - 1)
+STEP = 2**14
+# Stretches of text whose windows are found together.
+TOGETHER = 100
 ROUND = 64
 # A signature on more than one in so many rows is frequent; so there are fewer than this.
 FREQUENT = 2000
@@ -41,16 +46,26 @@ def shingles(text: str, words: int) -> np.ndarray:
     return out
 
 
-def compact_windows(values: np.ndarray, least: int) -> np.ndarray:
-    """Rows ``low, centre, high``: ranges of ``least`` or more values and their smallest one."""
-    work, found = [(0, len(values))], []
-    while work:
-        low, high = work.pop()
-        if high - low >= least:
-            centre = low + int(values[low:high].argmin())
-            found.append((low, centre, high))
-            work += [(low, centre), (centre + 1, high)]
-    return np.array(found, np.int64).reshape(-1, 3)
+def compact_windows(values: np.ndarray, texts: np.ndarray, least: int) -> np.ndarray:
+    """Rows ``low, high, text, centre``: ranges of ``least`` or more values and where their smallest one is.
+
+    ``texts`` holds where each text begins in ``values``, and where the last one
+    ends.  The Cartesian trees of all texts grow together, one level at a time.
+    Of equal values a scattered one is taken, so that the tree of a repetitive
+    text stays flat.
+    """
+    place = np.arange(len(values)) - np.repeat(texts[:-1], np.diff(texts))
+    ranked = np.append(values & ~LOW_HALF | place.astype(np.uint64) * SCATTER & LOW_HALF, np.uint64(0))
+    low, high, text = texts[:-1], texts[1:], texts[:-1]
+    found = [np.empty((4, 0), np.int64)]
+    while (wide := high - low >= least).any():
+        low, high, text = low[wide], high[wide], text[wide]
+        smallest = np.minimum.reduceat(ranked, np.stack([low, high], axis=1).ravel())[::2]
+        centre = text + ((smallest & LOW_HALF) * GATHER & LOW_HALF).astype(np.int64)
+        found.append(np.stack([low, high, text, centre]))
+        low, high = np.stack([low, centre + 1], axis=1).ravel(), np.stack([centre, high], axis=1).ravel()
+        text = np.repeat(text, 2)
+    return np.concatenate(found, axis=1).T
 
 
 def function_pairs(similar: float, recall: float) -> int:
@@ -62,23 +77,35 @@ def function_pairs(similar: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similar**2))) if similar < 1 else 1
 
 
-def signatures(values: np.ndarray, least: int, pairs: int) -> np.ndarray:
-    """Rows ``signature, centre, low, high`` for each overlap of compact windows of a pair's two functions.
+def signatures(texts: list[np.ndarray], least: int, pairs: int) -> np.ndarray:
+    """Rows ``text, signature, centre, low, high`` for overlaps of compact windows of a pair's two functions.
 
-    The overlap holds both centres and at least ``least`` shingles.
+    An overlap counts if some ``least`` shingles in it hold both centres.  Every
+    stretch of that length has one window of each function, so the places where
+    either window changes give all such overlaps.  ``text`` is a place in ``texts``.
     """
-    factors = [np.uint64(xxhash.xxh3_64_intdigest(str(i)) | 1) for i in range(2 * pairs)]
-    out = [np.empty((0, 4), np.int64)]
-    for base in range(0, max(1, len(values) - least + 1), STEP):
-        part = values[base : base + STEP + least - 1]
-        mixed = [(v := part * h) ^ (v >> np.uint64(32)) for h in factors]
-        windows = [compact_windows(v, least) for v in mixed]
-        for i, (a, b) in enumerate(itertools.batched(windows, 2)):
-            low, high = np.maximum.outer(a[:, 0], b[:, 0]), np.minimum.outer(a[:, 2], b[:, 2])
-            first, last = np.minimum.outer(a[:, 1], b[:, 1]), np.maximum.outer(a[:, 1], b[:, 1])
-            x, y = np.nonzero((high - low >= least) & (low <= first) & (last < high))
-            key = (mixed[2 * i][a[x, 1]] * MIX_KEY) ^ (mixed[2 * i + 1][b[y, 1]] + np.uint64(i))
-            out.append(np.stack([key.view(np.int64), a[x, 1] + base, low[x, y] + base, high[x, y] + base], axis=1))
+    stretches = [(i, at) for i, t in enumerate(texts) for at in range(0, len(t) - least + 1, STEP)]
+    out = [np.empty((0, 5), np.int64)]
+    for group in itertools.batched(stretches, TOGETHER):
+        parts = [texts[i][at : at + STEP + least - 1] for i, at in group]
+        values, begins = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        origin = np.array(group)
+        for pair in range(pairs):
+            sides = []
+            for function in (2 * pair, 2 * pair + 1):
+                mixed = values * np.uint64(xxhash.xxh3_64_intdigest(str(function)) | 1)
+                mixed ^= mixed >> np.uint64(32)
+                low, high, _, centre = compact_windows(mixed, begins, least).T
+                first = np.maximum(low, centre - least + 1)
+                order = np.argsort(first)
+                sides.append((first[order], low[order], high[order], centre[order], mixed[centre[order]]))
+            change = np.unique(np.concatenate([sides[0][0], sides[1][0]]))
+            one, other = ([c[np.searchsorted(side[0], change, "right") - 1] for c in side[1:]] for side in sides)
+            key = (one[3] * MIX_KEY) ^ (other[3] + np.uint64(pair))
+            text = np.searchsorted(begins, change, "right") - 1
+            moved = origin[text, 1] - begins[text]
+            low, high = np.maximum(one[0], other[0]), np.minimum(one[1], other[1])
+            out.append(np.column_stack([origin[text, 0], key.view(np.int64), one[2] + moved, low + moved, high + moved]))
     return np.concatenate(out)
 
 
@@ -239,9 +266,10 @@ def repeated_passages(
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = [signatures(shingles(t, shingle), least, pairs_of) for t in batch["text"].iloc[at : at + 500]]
-                out = pd.DataFrame(np.concatenate(rows), columns=["signature", "centre", "low", "high"])
-                out.insert(1, "id", np.repeat(batch["id"].to_numpy()[at : at + 500], [len(r) for r in rows]))
+                part = batch.iloc[at : at + 500]
+                rows = signatures([shingles(t, shingle) for t in part["text"]], least, pairs_of)
+                out = pd.DataFrame(rows[:, 1:], columns=["signature", "centre", "low", "high"])
+                out.insert(1, "id", part["id"].to_numpy()[rows[:, 0]])
                 yield out.astype({"centre": np.int32, "low": np.int32, "high": np.int32})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
