@@ -27,7 +27,8 @@ MIX, MIX_KEY = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 # An odd factor that scatters 32-bit places, and the one that undoes it.
 SCATTER = np.uint64(0x9E3779B1)
 GATHER, LOW_HALF = np.uint64(pow(0x9E3779B1, -1, 2**32)), np.uint64(2**32 - 1)
-STEP = 2**14
+# Shingles of a text that are signed at a time, and most of those compared at a time.
+SIGNED, STEP = 2**14, 2048
 # Stretches of text whose windows are found together.
 TOGETHER = 100
 ROUND = 64
@@ -84,10 +85,10 @@ def signatures(texts: list[np.ndarray], least: int, pairs: int) -> np.ndarray:
     stretch of that length has one window of each function, so the places where
     either window changes give all such overlaps.  ``text`` is a place in ``texts``.
     """
-    stretches = [(i, at) for i, t in enumerate(texts) for at in range(0, len(t) - least + 1, STEP)]
+    stretches = [(i, at) for i, t in enumerate(texts) for at in range(0, len(t) - least + 1, SIGNED)]
     out = [np.empty((0, 5), np.int64)]
     for group in itertools.batched(stretches, TOGETHER):
-        parts = [texts[i][at : at + STEP + least - 1] for i, at in group]
+        parts = [texts[i][at : at + SIGNED + least - 1] for i, at in group]
         values, begins = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         origin = np.array(group)
         for pair in range(pairs):
