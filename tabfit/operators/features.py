@@ -80,7 +80,8 @@ def safe_name(name: str) -> str:
     return "_in_" + re.sub(r"\W", "_", name) + "_" + digest
 
 
-def _index_col(name: str) -> str:
+def index_column(name: str) -> str:
+    """The column in which an encoder puts the index of a category."""
     return f"{safe_name(name)}__idx"
 
 
@@ -118,14 +119,14 @@ def encoding_stages(
         stages.append(
             StringIndexer(
                 inputCols=[safe_name(c) for c in cats],
-                outputCols=[_index_col(c) for c in cats],
+                outputCols=[index_column(c) for c in cats],
                 stringOrderType="frequencyDesc",
                 handleInvalid=handle_invalid,
             )
         )
         stages.append(
             OneHotEncoder(
-                inputCols=[_index_col(c) for c in cats],
+                inputCols=[index_column(c) for c in cats],
                 outputCols=[_onehot_col(c) for c in cats],
                 dropLast=True,
             )

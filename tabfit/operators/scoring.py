@@ -20,6 +20,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions import column
+from tabfit.operators.features import CATEGORY, FeatureSpec, index_column, safe_name, vocabularies
 from tabfit.sources.records import (
     REQUEST_FIELDS,
     TEXT,
@@ -165,8 +167,6 @@ def score_validated(validated: DataFrame, models: Mapping[str, TargetModel]) ->
 
 def model_vocabularies(models: Mapping[str, TargetModel]) -> dict[str, dict[str, list[str]]]:
     """The categories each target's model knows, per text field."""
-    from tabfit.operators.features import vocabularies
-
     return {t: vocabularies(tm.model) for t, tm in models.items()}
 
 
@@ -189,3 +189,22 @@ def write_scored(
         rejects.write.mode(mode).parquet(rejects_path)
     finally:
         validated.unpersist()
+
+
+def feature_contributions(spec: FeatureSpec, model: PipelineModel) -> dict[str, Column]:
+    """What a linear or logistic pipeline adds to its margin for each feature of a row.
+
+    The columns apply to rows that ``model`` has transformed.  A category adds
+    its own coefficient, and nothing if it is the one without a slot.
+    """
+    coefficients, vocab, added = model.stages[-1].coefficients.toArray().tolist(), vocabularies(model), {}
+    for name, kind in spec.inputs:
+        if kind == CATEGORY:
+            slots = len(vocab[safe_name(name)]) - 1
+            of_value = F.get(F.lit(coefficients[:slots]), F.col(index_column(name)).cast("int")) if slots else F.lit(0.0)
+            added[name] = F.coalesce(of_value, F.lit(0.0))
+        else:
+            slots = 1
+            added[name] = column(name) * F.lit(coefficients[0])
+        coefficients = coefficients[slots:]
+    return added

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import complete_condition, uniform_hash
@@ -42,6 +42,7 @@ from tabfit.operators.models import (
 from tabfit.operators.prepare import join_small, with_label
 from tabfit.operators.profile import column_profile
 from tabfit.operators.sampling import capped_sample, concat, number_rows, shuffle
+from tabfit.operators.scoring import feature_contributions
 from tabfit.plans._common import (
     SPLIT_SEED,
     complete_table,
@@ -276,6 +277,66 @@ def campaign_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_result(spark, listed.select("position", "client_id", "contacts", "probability"), "campaign_call_list")
 
 
+def campaign_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered a contact's predicted chance to subscribe.
+
+    ``contact_id, probability, base, contributions, top_feature`` for the rows
+    of ``campaign_score_contacts``.  ``base`` is the mean log-odds of all scored
+    rows, and a contribution is what the feature adds to the row's log-odds
+    beyond its mean, so both together give the row's log-odds.
+    ``top_feature`` adds most, the first by name of equal ones.
+    """
+    model = campaign_logistic_model(spark, data_dir)
+    raw = read_table(spark, data_dir, TABLE)
+    rows = raw.where(complete_condition(raw, SPEC.features)).select("contact_id", *SPEC.features)
+    added = feature_contributions(SPEC, model)
+    scored = model.transform(rows).select(
+        "contact_id", probability_of_one().alias("probability"), F.struct(*[c.alias(f) for f, c in added.items()]).alias("added")
+    )
+    means = scored.agg(*[F.coalesce(F.avg(f"added.{f}"), F.lit(0.0)).alias(f) for f in added]).first().asDict()
+    beyond = {f: F.col(f"added.{f}") - means[f] for f in added}
+    top = F.array_min(F.array(*[F.struct((-c).alias("less"), F.lit(f).alias("feature")) for f, c in beyond.items()]))
+    reasons = scored.select(
+        "contact_id",
+        "probability",
+        F.lit(float(model.stages[-1].intercept) + sum(means.values())).alias("base"),
+        F.create_map(*[part for f, c in beyond.items() for part in (F.lit(f), c)]).alias("contributions"),
+        top["feature"].alias("top_feature"),
+    )
+    return save_result(spark, reasons, "campaign_score_reasons")
+
+
+def campaign_note_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in agents' notes that go with subscribing or with refusing.
+
+    ``word, contacts, subscribers, expected, association``: how many contacts
+    have the word in their note, how many of them subscribed, and how many
+    would if the word made no difference.  ``association`` is the
+    log-likelihood ratio of word and outcome, negative for words that go with
+    refusing.  Words are lower-cased and cut at white space.  Contacts without
+    note or outcome are left out, and repeated ones count once.
+    """
+    contacts = read_table(spark, data_dir, TABLE).select("contact_id", "agent_note", "y").where("agent_note is not null and y is not null")
+    contacts = contacts.dropDuplicates(["contact_id"]).withColumn("subscribed", (F.col("y") == 1).cast("long"))
+    total, subscribed = contacts.agg(F.count("*"), F.coalesce(F.sum("subscribed"), F.lit(0))).first()
+    # (?U) lets the pattern know all of Unicode's white space.
+    words = F.array_distinct(F.split(F.lower("agent_note"), r"(?U)\s+"))
+    counts = contacts.select(F.explode(words).alias("word"), "subscribed").where("word != ''").groupBy("word")
+    counts = counts.agg(F.count("*").alias("contacts"), F.sum("subscribed").alias("subscribers"))
+
+    def cell(seen: Column, row: Column, outcome: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * float(total) / (row * float(outcome)))).otherwise(0.0)
+
+    n, s = F.col("contacts"), F.col("subscribers")
+    without, refused = total - n, total - subscribed
+    ratio = 2 * (
+        cell(s, n, subscribed) + cell(n - s, n, refused)
+        + cell(subscribed - s, without, subscribed) + cell(refused - n + s, without, refused)
+    )
+    expected = n * float(subscribed) / float(total or 1)
+    return counts.withColumn("expected", expected).withColumn("association", F.when(s < expected, -ratio).otherwise(ratio))
+
+
 # Ages outside this range are typing errors.
 POSSIBLE_AGES = (1, 120)
 

@@ -50,6 +50,58 @@ def test_clean_documents_match_plain_python(spark, data_dir):
     assert _bag(export.export_clean_documents(spark, data_dir).collect()) == want
 
 
+def test_document_changes_match_plain_python(spark, data_dir):
+    documents = duck(data_dir).execute("SELECT * FROM document_export")
+    names, versions = [d[0] for d in documents.description], {}
+    for document in filter(None, map(_document, documents.fetchall())):
+        if document[0] is not None:
+            versions.setdefault(document[0], set()).add(document)
+    want = {}
+    for number, rows in versions.items():
+        for i, name in enumerate(names[1:], 1):
+            values = {r[i] for r in rows}
+            if len(values) > 1:
+                text = sorted("" if v is None else f"{v:.2f}" if isinstance(v, Decimal) else str(v) for v in values)
+                want[number, name] = (len(rows), text)
+    got = export.export_document_changes(spark, data_dir).collect()
+    assert len(got) == len(want) and {(r.DOCUMENT_NUMBER, r.column): (r.versions, r["values"]) for r in got} == want
+
+
+def test_note_words_match_plain_python(spark, data_dir):
+    notes = duck(data_dir).execute(
+        "SELECT DISTINCT contact_id, agent_note, y FROM campaign_contacts WHERE agent_note IS NOT NULL AND y IS NOT NULL"
+    ).fetchall()
+    words, subscribed = {}, sum(y == 1 for *_, y in notes)
+    for _, note, y in notes:
+        for word in set(note.lower().split()):
+            words.setdefault(word, []).append(y == 1)
+    got = campaign.campaign_note_words(spark, data_dir).collect()
+    assert {r.word: (r.contacts, r.subscribers) for r in got} == {w: (len(v), sum(v)) for w, v in words.items()}
+    for r in got:
+        n, s, total = r.contacts, r.subscribers, len(notes)
+        seen = np.array([[s, n - s], [subscribed - s, total - subscribed - n + s]], float)
+        expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / total
+        ratio = 2 * sum(o * np.log(o / e) for o, e in zip(seen.flat, expected.flat, strict=True) if o)
+        assert r.expected == pytest.approx(expected[0, 0])
+        assert r.association == pytest.approx(-ratio if s < expected[0, 0] - 1e-9 else ratio, rel=1e-6, abs=1e-6)
+
+
+def test_score_reasons_add_up(spark, small_dir):
+    rows = campaign.campaign_score_reasons(spark, small_dir).toPandas()
+    scores = campaign.campaign_score_contacts(spark, small_dir).toPandas()
+    assert sorted(zip(rows.contact_id, rows.probability)) == sorted(zip(scores.contact_id, scores.probability))
+    parts = np.array([[c[f] for f in campaign.SPEC.features] for c in rows.contributions])
+    odds, p = rows.base + parts.sum(axis=1), rows.probability
+    np.testing.assert_allclose(1 / (1 + np.exp(-odds)), p, rtol=1e-6)
+    # Chances that round to 1 have no finite log-odds of their own.
+    inner = p.between(1e-9, 1 - 1e-9)
+    np.testing.assert_allclose(odds[inner], np.log(p / (1 - p))[inner], rtol=1e-6, atol=1e-6)
+    np.testing.assert_allclose(parts.mean(axis=0), 0, atol=1e-6)
+    assert all(max(sorted(c), key=c.get) == top for c, top in zip(rows.contributions, rows.top_feature))
+    values = duck(small_dir).execute("SELECT DISTINCT contact_id, job FROM campaign_contacts").df().merge(rows, on="contact_id")
+    assert values.assign(part=[c["job"] for c in values.contributions]).groupby("job").part.nunique().max() == 1
+
+
 def test_export_survives_csv_as_text(spark, data_dir):
     rows = duck(data_dir).execute("SELECT * FROM document_export").fetchall()
     got = export.export_csv_as_text(spark, data_dir)
