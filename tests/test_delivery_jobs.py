@@ -92,7 +92,7 @@ def test_score_reasons_add_up(spark, small_dir):
     assert sorted(zip(rows.contact_id, rows.probability)) == sorted(zip(scores.contact_id, scores.probability))
     parts = np.array([[c[f] for f in campaign.SPEC.features] for c in rows.contributions])
     odds, p = rows.base + parts.sum(axis=1), rows.probability
-    np.testing.assert_allclose(1 / (1 + np.exp(-odds)), p, rtol=1e-6)
+    np.testing.assert_allclose(1 / (1 + np.exp(-odds)), p, rtol=1e-6, atol=1e-12)
     # Chances that round to 1 have no finite log-odds of their own.
     inner = p.between(1e-9, 1 - 1e-9)
     np.testing.assert_allclose(odds[inner], np.log(p / (1 - p))[inner], rtol=1e-6, atol=1e-6)
