@@ -36,8 +36,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    mixed = source_mix.mix_sources(docs).where("copies > 0")
+    """Documents as often as the mix of sources takes them, whole if it takes half of one or more."""
+    mixed = source_mix.mix_sources(docs).withColumn("copies", F.expr("copies + int(part > 0 and 2 * part >= size)")).where("copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
