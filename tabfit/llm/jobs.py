@@ -74,9 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = source_mix.mix_sources(table(spark, data_dir, "documents"))
-    return mixed.select(
-        "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
-    )
+    taken = F.col("copies") * F.col("size") + F.col("part")
+    return mixed.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

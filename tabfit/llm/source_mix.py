@@ -65,17 +65,19 @@ def mix_sources(
     ranges: int = 4096,
     seed: int = 17,
 ) -> DataFrame:
-    """How often the mix takes each document.
+    """How much of each document the mix takes.
 
     Returns ``doc`` (the input row), ``size`` (its words), ``source_size``,
-    ``target`` (both of its source, in words) and ``copies``.
+    ``target`` (both of its source, in words), ``copies`` (how often the whole
+    document is taken) and ``part`` (words taken of it besides).  Only the last
+    document of a source has a part, so that the source meets its target to
+    the word.
 
     Keys are cut into ``ranges`` ranges of about equal content.  Only sums per
     range are ordered within a source, and single documents only in the range
     where the target falls, so a source holding most rows is never sorted in
     one task.  Draws are hashes of key, text and seed: reruns agree, and equal
-    rows are taken together.  The last document is taken if that brings the
-    source nearer to its target.
+    rows are taken together, to equal parts.
 
     Null and empty texts have size 0.  A null source is a source of its own.
     A source without words has target 0 and no copies.  An empty table gives
@@ -112,11 +114,20 @@ def mix_sources(
     running = Window.partitionBy("name").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     last = (
         sizes.join(cut, ["name", "range"])
-        .withColumn("end", F.col("begin") + F.sum("size").over(running))
-        .groupBy("name", F.col("range").alias("last_range"))
-        .agg(F.max(F.when(F.col("end") - F.col("size") / 2 <= F.col("rest"), F.col("draw"))).alias("last_draw"))
+        .groupBy("name", "range", "begin", "rest", "draw")
+        .agg(F.sum("size").alias("words"), F.count("*").alias("equal"))
+        .withColumn("end", F.col("begin") + F.sum("words").over(running))
+        .where("end - words < rest and rest <= end")
+        .selectExpr("name", "range last_range", "draw last_draw", "cast(round((rest - end + words) / equal) as long) last_part")
     )
     plan = scratch.save(targets.join(last, "name", "left").drop("rest"), "plan")
-    again = "range < last_range or range = last_range and draw <= last_draw"
-    copies = F.col("passes") + F.coalesce(F.expr(again).cast("int"), F.lit(0))
-    return rows.join(plan, "name").select("doc", "size", "source_size", "target", copies.alias("copies"))
+    again = F.expr("range < last_range or range = last_range and draw < last_draw")
+    part = F.when(F.expr("range = last_range and draw = last_draw"), F.col("last_part"))
+    return rows.join(plan, "name").select(
+        "doc",
+        "size",
+        "source_size",
+        "target",
+        (F.col("passes") + F.coalesce(again.cast("int"), F.lit(0))).alias("copies"),
+        F.coalesce(part, F.lit(0)).alias("part"),
+    )
