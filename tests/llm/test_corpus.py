@@ -101,7 +101,28 @@ def test_packing_is_an_exact_round_trip(docs, no_docs, rows):
     assert packing.pack(no_docs, path).count() == 0
 
 
-def test_repeated_bytes_are_removed(docs, no_docs, rows):
+def test_a_frequent_phrase_gathers_few_windows(spark):
+    """A phrase that every text holds is no anchor for the different words around it."""
+    rng = random.Random(3)
+    smallest = lambda t: repeats.string_hashes(np.frombuffer(t.encode(), np.uint8)).min()
+    phrase = min((prose(rng, 6) for _ in range(2000)), key=smallest)
+    texts = [f"{prose(rng, 15)} {phrase} {prose(rng, 15)}" for _ in range(repeats.FREQUENT)]
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "data binary").repartition(4)
+    data = np.frombuffer("".join(texts[:2000]).encode(), np.uint8)
+    ends = np.cumsum([len(t) for t in texts[:2000]])
+
+    def largest_share(frequent):
+        anchor, _, size = repeats.stretches(data, ends, 100, frequent)
+        return np.bincount(np.unique(anchor, return_inverse=True)[1], size).max() / size.sum()
+
+    assert largest_share(None) > 0.5
+    assert largest_share(repeats.frequent_slots(docs, sum(map(len, texts)))) < 0.1
+
+
+@pytest.mark.parametrize(("bucket", "frequent"), [(repeats.BUCKET, repeats.FREQUENT), (5000, 4)])
+def test_repeated_bytes_are_removed(docs, no_docs, rows, monkeypatch, bucket, frequent):
+    monkeypatch.setattr(repeats, "BUCKET", bucket)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     got = repeats.without_repeats(docs).toPandas()
     order = lambda key: 2**63 if key is None else key
     texts = sorted({(order(r[0]), (r[1] or "").encode()) for r in rows})
