@@ -8,6 +8,7 @@ released afterwards.
 from __future__ import annotations
 
 import logging
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -37,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # Newton steps of an exact fit.  Terms with a finite optimum settle within about ten.
 EXACT_STEPS = 25
+# Most rows in a partition that a solver goes over again and again.
+PASS_ROWS = 500_000
 # Most features whose products the solver of such a step can hold.
 EXACT_WIDTH = 4096
 
@@ -119,16 +122,17 @@ def mlp(
 
 
 def spread_for_passes(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
+    """``df`` spread over at least as many partitions as the cluster has cores,
+    and as many as keep each at about ``PASS_ROWS`` rows or fewer.
 
     Iterative solvers make one pass over their cached rows per iteration; a
-    small input file read as one or two partitions would leave most cores
-    idle on every pass.  Inputs that already have enough partitions are left
-    as they are, so at scale this adds no shuffle.
+    table read as a few partitions would leave cores idle on every pass, or
+    give each task more rows the larger the table is.  Inputs that already
+    have enough partitions are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / PASS_ROWS))
+    if df.rdd.getNumPartitions() < parts:
+        return df.repartition(parts)
     return df
 
 

@@ -112,6 +112,15 @@ def test_mlp_learns_what_a_linear_model_cannot(spark):
     assert accuracy(lin) < 0.7
 
 
+def test_rows_for_passes_are_spread_by_their_number(spark, monkeypatch):
+    """However many rows there are, no task has to read many more than the limit."""
+    monkeypatch.setattr(models, "PASS_ROWS", 1000)
+    kept = models.spread_for_passes(spark.range(0, 50_000, 1, 2))
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) <= 1100
+    assert models.spread_for_passes(spark.range(0, 50_000, 1, 60)).rdd.getNumPartitions() == 60
+
+
 def test_unseen_categories_are_left_out(spark):
     from tabfit.operators.models import classifier_pipeline
 
