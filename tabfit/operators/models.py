@@ -165,16 +165,21 @@ def exact_logistic_fit(spec: FeatureSpec, train: DataFrame) -> PipelineModel:
 
     More than ``EXACT_WIDTH`` encoded features are too many for Newton steps.
     Those are fitted by L-BFGS until it makes no more progress, which takes
-    more passes.
+    more passes.  Rows are encoded once and kept as vectors for all passes.
     """
     train = persist_for_passes(train)
     try:
         encoder = Pipeline(stages=encoding_stages(spec, "features")).fit(train)
+        encoded = encoder.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        encoded.count()
+    finally:
+        train.unpersist()
+    try:
         wide = encoded_width(encoder, spec) > EXACT_WIDTH
         estimator = logistic(max_iter=1000, tol=1e-12) if wide else exact_logistic()
-        return PipelineModel(stages=[*encoder.stages, estimator.fit(encoder.transform(train))])
+        return PipelineModel(stages=[*encoder.stages, estimator.fit(encoded)])
     finally:
-        train.unpersist()
+        encoded.unpersist()
 
 
 def encoded_width(model: PipelineModel, spec: FeatureSpec) -> int:
