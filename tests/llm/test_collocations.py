@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabfit.llm import collocations
+from tabfit.workspace import folder_entries, path_exists, work_root
 
 
 def plain_collocations(rows, longest, least, top, contained):
@@ -74,3 +75,15 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, n, l, r = 9 * 10**15, 9 * 10**15 + 1, 3 * 10**15 + 1, 7 * 10**15 + 3
     row = spark.createDataFrame([(a, n, l, r)], "a long, n long, l long, r long")
     assert row.select(F.expr(collocations.SCORE)).first()[0] == 1000 * a * n // (l * r)
+
+
+def test_tables_that_nothing_reads_any_more_are_dropped(spark):
+    """Only the phrases and the languages' sizes stay on disk for the result."""
+    base = f"{work_root(spark)}/tabfit/scratch/collocations"
+    before = set(folder_entries(spark, base)) if path_exists(spark, base) else set()
+    docs = spark.createDataFrame([("en", "as well as that goes on. " * 20)], "lang string, text string")
+    found = collocations.collocations(docs, longest=3, least=12)
+    (folder,) = set(folder_entries(spark, base)) - before
+    left = {path.rpartition("/")[2] for path in folder_entries(spark, folder)}
+    assert left == {"sizes", "frequent-1", "frequent-2", "frequent-3"}
+    assert [r["phrase"] for r in found.collect()]
