@@ -158,6 +158,32 @@ def test_word_scores_match_counts_and_mixing_beats_them(docs, no_docs, rows):
     assert text_model.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def test_weights_are_learned_from_all_training_texts(spark, monkeypatch):
+    """Each text is predicted by the counts of all others, however many there are."""
+    rng = random.Random(8)
+    texts = [prose(rng, 5) for _ in range(400)]
+    seen, fit = [], text_model.fit_weights
+    monkeypatch.setattr(text_model, "fit_weights", lambda *cells: seen.append(cells) or fit(*cells))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = text_model.score_texts(table, F.col("doc_id") >= 350).collect()
+    assert len(scores) == 400 and all(r["score"] < 0 for r in scores)
+
+    spelled = [text_model.spelled(t) for t in texts[:350]]
+    code = text_model.BitCode.fit(np.bincount(np.frombuffer(b"".join(spelled), np.uint8), minlength=256))
+    looked = [text_model.decisions(*text_model.contexts([t]), code)[1:] for t in spelled]
+    own = [Counter((c, s, b) for c, slots in enumerate(of) for s, b in zip(slots.tolist(), bit.tolist())) for bit, of in looked]
+    total, expected = sum(own, Counter()), Counter()
+    for (bit, of), mine in zip(looked, own):
+        for b, *slots in zip(bit.tolist(), *(s.tolist() for s in of)):
+            zeros, ones = ([total[c, s, v] - mine[c, s, v] for c, s in enumerate(slots)] for v in (False, True))
+            steps = [round(16 * float(np.log((n + 0.3) / (m + 0.3)))) for n, m in zip(ones, zeros)]
+            sure = [(abs(s) > 8) + (abs(s) > 48) for s in steps[:2]]
+            expected[np.ravel_multi_index((sure[0] * 3 + sure[1], *((s + 132) // 8 for s in steps)), (9, 33, 33, 33)), b] += 1
+    [(cells, n, ones)] = seen
+    got = {(c, b): m for c, a, o in zip(cells.tolist(), n.tolist(), ones.tolist()) for b, m in ((True, o), (False, a - o)) if m}
+    assert got == expected
+
+
 def test_decisions_spell_a_probability_distribution():
     """The chances of all possible next bytes add up to one."""
     code = text_model.BitCode.fit(np.arange(256))
