@@ -1,6 +1,7 @@
 """Model fitting, selection, storage and coefficient reports.
 
-Fitting uses stock ``pyspark.ml`` estimators.  The training rows are
+Fitting uses stock ``pyspark.ml`` estimators, except that networks are trained
+in ``tabfit.operators.networks``.  The training rows are
 persisted for the duration of a fit (every solver pass re-reads them) and
 released afterwards.
 """
@@ -11,10 +12,11 @@ import logging
 import math
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,13 +26,14 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.operators.features import FeatureSpec, encoding_stages, term_names, vocabularies
+from tabfit.operators.networks import log_loss, training_blocks, training_rounds
 from tabfit.workspace import folder_entries, path_exists
 
 log = logging.getLogger(__name__)
@@ -209,28 +212,13 @@ def mlp_encoding_stages(spec: FeatureSpec, output_col: str = "features") -> list
     return stages
 
 
-def _validation_log_loss(model, valid: DataFrame) -> float:
-    p = vector_to_array(F.col("probability"), "float64")
-    picked = F.element_at(p, F.col("label").cast("int") + 1)
-    row = model.transform(valid).agg(F.avg(-F.log(F.greatest(picked, F.lit(1e-15)))).alias("loss")).first()
-    return float("inf") if row["loss"] is None else float(row["loss"])
+# A round of training that lowers the validation loss by a smaller share than this brings nothing more.
+LEAST_GAIN = 1e-4
 
 
-def _mlp_rounds(
-    rows: DataFrame, layers: Sequence[int], seed: int, block_size: int, max_iter: int, chunk: int
-) -> Iterator[tuple[int, MultilayerPerceptronClassificationModel]]:
-    """The network after each round of ``chunk`` iterations, with the iterations
-    so far; ends when the solver converges or after ``max_iter`` in all."""
-    weights, done = None, 0
-    while done < max_iter:
-        rounds = min(chunk, max_iter - done)
-        est = mlp(layers, seed=seed, block_size=block_size, max_iter=rounds)
-        model = (est if weights is None else est.setInitialWeights(weights)).fit(rows)
-        ran = model.summary().totalIterations
-        weights, done = model.weights, done + max(ran, 1)
-        yield done, model
-        if ran < rounds:
-            return
+def _network(sample: DataFrame, layers: Sequence[int], weights: np.ndarray) -> MultilayerPerceptronClassificationModel:
+    """Spark's network with these weights: its trainer starts from them and takes no step."""
+    return mlp(layers, max_iter=0).setInitialWeights(Vectors.dense(weights.astype(float))).fit(sample)
 
 
 def fit_mlp_early_stopping(
@@ -240,41 +228,40 @@ def fit_mlp_early_stopping(
     seed: int = 1234,
     block_size: int = 128,
     max_iter: int = 1000,
-    chunk: int = 25,
     patience: int = 1,
     validation_share: float = 0.1,
-):
-    """Train an MLP on all rows for as many L-BFGS iterations as suit a
-    held-back validation part.
+) -> MultilayerPerceptronClassificationModel:
+    """Train an MLP on all rows for as many passes as suit a held-back validation part.
 
-    Training without that part goes on in warm-started rounds of ``chunk``
-    iterations until ``patience`` rounds bring no lower log-loss on it, the
-    solver converges, or ``max_iter`` is reached.  The returned network then
-    takes the best number of iterations over every row.  Long runs overfit;
+    Training without that part goes on in rounds of one or more passes over
+    the rows, in batches of ``block_size``, until ``patience`` rounds bring no
+    lower log-loss on it or ``max_iter`` passes are made.  The returned network
+    then takes the best number of passes over every row.  Long runs overfit;
     stopping early keeps the network at least as accurate as its first rounds.
     """
     from tabfit.operators.sampling import assign_split
 
     shares = (1.0 - validation_share, validation_share)
     rows = assign_split(encoded, key, shares, ("fit", "validation"), seed, "early-stop:", "_use")
-    rows = persist_for_passes(rows.select("features", "label", "_use"))
+    rows = rows.select("features", "label", (F.col("_use") == "validation").alias("held_back"))
+    blocks = training_blocks(rows, "held_back").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid_part = rows.where("_use = 'validation'")
-        best, best_loss, stale = None, float("inf"), 0
-        for done, model in _mlp_rounds(rows.where("_use = 'fit'"), layers, seed, block_size, max_iter, chunk):
-            loss = _validation_log_loss(model, valid_part)
-            log.info("mlp: %d iterations, validation log-loss %.6f", done, loss)
-            if best is None or loss < best_loss - 1e-9:
+        valid_part = blocks.where("held_back")
+        best, best_loss, stale = None, math.inf, 0
+        for done, weights in training_rounds(blocks.where("not held_back"), layers, seed, block_size, max_iter):
+            loss = log_loss(valid_part, weights, layers)
+            log.info("mlp: %d passes, validation log-loss %.6f", done, loss)
+            if best is None or loss < best_loss * (1 - LEAST_GAIN):
                 best, best_loss, stale = done, loss, 0
             else:
                 stale += 1
             if stale >= patience:
                 break
-        for _, model in _mlp_rounds(rows, layers, seed, block_size, best, chunk):
-            final = model
-        return final
+        for _, weights in training_rounds(blocks, layers, seed, block_size, best):
+            final = weights
+        return _network(encoded.select("features", "label").limit(1), layers, final)
     finally:
-        rows.unpersist()
+        blocks.unpersist()
 
 
 def mlp_pipeline_fit(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabfit.operators import models
+from tabfit.operators import models, networks
 from tabfit.operators.features import FeatureSpec
 from tabfit.operators.models import fit_mlp_early_stopping, fit_persisted, logistic
 from tabfit.plans import campaign, survival
@@ -182,3 +183,39 @@ def test_awkward_column_names(spark):
     terms = [t for t, _ in coefficient_rows(spec, model)]
     assert terms == ["intercept", "cat.x=a", "Avg. Income"]
     assert model.transform(rows).count() == 5
+
+
+def test_networks_are_trained_in_few_passes(spark, monkeypatch):
+    """A large table allows no full pass for each step, but every row has to count."""
+    monkeypatch.setattr(networks, "ROUND_STEPS", 1)
+    monkeypatch.setattr(networks, "FEWEST_ROWS", 5000)
+    # Made-up rows: the class depends on the sign of a * b.
+    rows = spark.range(40_000).select("id", (F.rand(1) * 2 - 1).alias("a"), (F.rand(2) * 2 - 1).alias("b"))
+    rows = rows.withColumn("label", (F.col("a") * F.col("b") > 0).cast("double"))
+    rows = rows.withColumn("features", array_to_vector(F.array("a", "b"))).cache()
+    passes, seen = [], networks.training_rounds
+
+    def counted(blocks, *args):
+        assert blocks.select(F.sum(F.length("block"))).first()[0] >= 35_000 * 3 * 4
+        for done, weights in seen(blocks, *args):
+            passes.append(done)
+            yield done, weights
+
+    monkeypatch.setattr(models, "training_rounds", counted)
+    net = fit_mlp_early_stopping(rows, [2, 8, 2], key="id", max_iter=30)
+    assert max(passes) <= 30
+    right = net.transform(rows).agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    assert right > 0.9
+
+
+def test_gradient_matches_differences_of_the_loss():
+    rng = np.random.default_rng(3)
+    layers, rows, labels = [4, 3, 3, 2], rng.normal(size=(9, 4)), rng.integers(0, 2, 9)
+    flat = networks.first_weights(layers, 5).astype(float)
+
+    def loss(weights):
+        return -np.log(networks.outputs(rows, networks.layer_weights(weights, layers))[-1][np.arange(9), labels]).mean()
+
+    steps = np.eye(len(flat)) * 1e-6
+    wanted = [(loss(flat + s) - loss(flat - s)) / 2e-6 for s in steps]
+    assert networks.gradient(rows, labels, flat, layers) == pytest.approx(np.array(wanted), abs=1e-7)
