@@ -130,11 +130,14 @@ def spread_for_passes(df: DataFrame) -> DataFrame:
 
     Iterative solvers make one pass over their cached rows per iteration; a
     table read as a few partitions would leave cores idle on every pass, or
-    give each task more rows the larger the table is.  Inputs that already
-    have enough partitions are left as they are.
+    give each task more rows the larger the table is.  Empty partitions do not
+    count, since a file can be read as many of which few hold rows.  Inputs that
+    are already spread enough are left as they are.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / PASS_ROWS))
-    if df.rdd.getNumPartitions() < parts:
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    rows, filled, most = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.max("count")).first()
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / PASS_ROWS))
+    if filled < parts or most > PASS_ROWS:
         return df.repartition(parts)
     return df
 

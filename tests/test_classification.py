@@ -122,6 +122,14 @@ def test_rows_for_passes_are_spread_by_their_number(spark, monkeypatch):
     assert models.spread_for_passes(spark.range(0, 50_000, 1, 60)).rdd.getNumPartitions() == 60
 
 
+def test_rows_for_passes_do_not_stay_in_one_of_many_partitions(spark, monkeypatch):
+    """As in a file whose rows are one block, however many tasks read it."""
+    monkeypatch.setattr(models, "PASS_ROWS", 1000)
+    uneven = spark.range(0, 600_000, 1, 60).where("id < 10000 or id % 10000 = 0")
+    sizes = [r["count"] for r in models.spread_for_passes(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_059 and max(sizes) <= 1100
+
+
 def test_unseen_categories_are_left_out(spark):
     from tabfit.operators.models import classifier_pipeline
 
